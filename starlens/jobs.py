@@ -134,3 +134,23 @@ def top_rated_products_from_lines(spark: SparkSession, tables_dir: str) -> DataF
 
 def strict_review_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.strict_review_ranking(_lines(spark, tables_dir), 10)
+
+
+def merge_events_into_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the reviews as a snapshot table, then upsert the review messages."""
+    from starlens.plans import maintenance
+
+    root = f"{new_run_dir(spark, 'merge')}/reviews"
+    maintenance.create_review_table(_reviews(spark, tables_dir), root)
+    events = read_table(spark, tables_dir, "review_events")
+    return maintenance.merge_events_into_table(spark, root, events)
+
+
+def incremental_user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store base statistics from the reviews, then fold in the review messages."""
+    from starlens.plans.maintenance import UserStatsStore
+
+    store = UserStatsStore(spark, new_run_dir(spark, "user-stats"))
+    store.initialize(_reviews(spark, tables_dir))
+    store.apply(read_table(spark, tables_dir, "review_events"))
+    return store.read()
