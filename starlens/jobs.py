@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.operators import approx, quality, ranking, users
+from starlens.operators import approx, biases, model, quality, ranking, users
 from starlens.operators.normalize import join_user_means, normalized_ratings
-from starlens.plans import ingest, reports
+from starlens.plans import ingest, maintenance, reports
 from starlens.session import new_run_dir
 from starlens.sources.tables import read_reviews, read_table
 
@@ -138,8 +138,6 @@ def strict_review_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_events_into_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the reviews as a snapshot table, then upsert the review messages."""
-    from starlens.plans import maintenance
-
     root = f"{new_run_dir(spark, 'merge')}/reviews"
     maintenance.create_review_table(_reviews(spark, tables_dir), root)
     events = read_table(spark, tables_dir, "review_events")
@@ -148,9 +146,21 @@ def merge_events_into_reviews(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def incremental_user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store base statistics from the reviews, then fold in the review messages."""
-    from starlens.plans.maintenance import UserStatsStore
-
-    store = UserStatsStore(spark, new_run_dir(spark, "user-stats"))
+    store = maintenance.UserStatsStore(spark, new_run_dir(spark, "user-stats"))
     store.initialize(_reviews(spark, tables_dir))
     store.apply(read_table(spark, tables_dir, "review_events"))
     return store.read()
+
+
+def user_product_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return biases.user_product_biases(_reviews(spark, tables_dir))
+
+
+def rating_factor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on pre-2018 reviews, save the model, return the 2018 predictions."""
+    path = f"{new_run_dir(spark, 'rating-model')}/model"
+    return model.rating_factor_model(_reviews(spark, tables_dir), path).predictions
+
+
+def recommend_products_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model.recommend_products_for_users(_reviews(spark, tables_dir), 10)

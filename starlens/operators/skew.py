@@ -61,3 +61,35 @@ def with_group_aggregates(
     cold_rows = df.join(hot, keys, "left_anti").join(cold, keys, "inner")
     joined = hot_rows.unionByName(cold_rows)
     return joined.select(*df.columns, *[F.col(f"{_GROUP}.{n}").alias(n) for n in names])
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+    """The keys holding at least ``hot_fraction`` of ``df``'s rows: at most
+    ``1 / hot_fraction`` of them."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(_WEIGHT))
+    total = counts.agg(F.sum(_WEIGHT)).scalar()
+    return counts.where(F.col(_WEIGHT) >= total * F.lit(hot_fraction)).select(*keys)
+
+
+def skew_split_join(
+    big: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame | None = None,
+    hot_fraction: float = DEFAULT_HOT_FRACTION,
+) -> DataFrame:
+    """Inner equi-join of ``big`` to ``side``, which has at most one row per key.
+
+    ``hot`` lists the heavy keys of ``big`` (default: :func:`hot_keys`); it
+    has a proven size bound, so it and the matching ``side`` rows are
+    broadcast and the heavy keys' rows of ``big`` join without a shuffle.
+    The remaining rows take an ordinary shuffle join.
+    """
+    keys = list(keys)
+    if hot is None:
+        hot = hot_keys(big, keys, hot_fraction)
+    hot = F.broadcast(hot)
+    hot_side = F.broadcast(side.join(hot, keys, "left_semi"))
+    hot_rows = big.join(hot_side, keys, "inner")
+    cold_rows = big.join(hot, keys, "left_anti").join(side, keys, "inner")
+    return hot_rows.unionByName(cold_rows)
