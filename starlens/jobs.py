@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.operators import approx, biases, model, quality, ranking, users
+from starlens.operators import approx, biases, model, partitioning, quality, ranking, users
 from starlens.operators.normalize import join_user_means, normalized_ratings
 from starlens.plans import ingest, maintenance, reports
 from starlens.session import new_run_dir
@@ -164,3 +164,26 @@ def rating_factor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_products_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.recommend_products_for_users(_reviews(spark, tables_dir), 10)
+
+
+def user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.user_ratings(_reviews(spark, tables_dir))
+
+
+def partition_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviews spread round-robin over 8 partitions (rows unchanged)."""
+    return partitioning.partition_reviews(_reviews(spark, tables_dir), 8)
+
+
+def parse_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_reviews(_lines(spark, tables_dir))
+
+
+def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 10 product scores in ranking order."""
+    return ranking.top_products(ranking.max_normalized_ratings(_reviews(spark, tables_dir)), 10)
+
+
+def format_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rank, line: the 32-bit top 10 as ``(product,score)`` lines."""
+    return reports.ranked_lines(ranking.top_rated_products_f32(_reviews(spark, tables_dir), 10))

@@ -17,7 +17,7 @@ reviews would put a third of the table through one task.  Here:
 
 The aggregates are packed into one struct so that every use of the aggregate
 in the plan is the same subtree and Spark computes it once.  The threshold is
-a scalar subquery over that aggregate, so the split is a single lazy plan and
+a scalar subquery (the row count), so the split is a single lazy plan and
 only one number passes through the driver.
 """
 
@@ -53,7 +53,9 @@ def with_group_aggregates(
     names = list(aggs)
     packed = F.struct(F.count(F.lit(1)).alias(_WEIGHT), *[aggs[n].alias(n) for n in names])
     groups = df.groupBy(*keys).agg(packed.alias(_GROUP))
-    total = groups.agg(F.sum(f"{_GROUP}.{_WEIGHT}")).scalar()
+    # The group weights sum to the row count, which a plain count computes
+    # without the grouping shuffle.
+    total = df.agg(F.count(F.lit(1))).scalar()
     is_hot = F.col(f"{_GROUP}.{_WEIGHT}") >= total * F.lit(hot_fraction)
     hot = F.broadcast(groups.where(is_hot))
     cold = groups.where(~is_hot)
