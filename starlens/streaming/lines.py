@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.plans.ingest import ACCEPTED, LANDING_SCHEMA, REJECTED, classify_review_lines
+from starlens.plans.ingest import ACCEPTED, LANDING_SCHEMA, REJECTED, landing_rows
 from starlens.schema import REVIEW_COLUMNS
 
 STREAM_LANDING_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
@@ -31,15 +31,7 @@ def stream_ingest_review_lines(stream: DataFrame, root: str, checkpoint: str):
     """Start ingesting a stream of export lines into ``root``; returns the query."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_review_lines(batch)
-        accepted = F.col("reason").isNull()
-        landing = classified.select(
-            F.when(~accepted, F.col("value")).alias("value"),
-            "reason",
-            *[F.when(accepted, F.col(c)).alias(c) for c in REVIEW_COLUMNS],
-            F.when(accepted, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
-        )
-        landing.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/batch_id={batch_id}")
+        landing_rows(batch).write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/batch_id={batch_id}")
 
     return (
         stream.writeStream.foreachBatch(land)
