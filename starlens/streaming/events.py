@@ -5,11 +5,11 @@ arrival) and arrive out of event-time order.  Every job here counts each
 event_id once and resumes from its checkpoint after a stop.
 
 * :func:`land_review_events` appends each event once, taking its earliest
-  copy, to a review-event table.  Each micro-batch collapses its own copies,
-  drops event_ids landed by earlier batches and overwrites the folder of its
-  own batch id -- so a batch replayed after a failure rewrites the same rows
-  and nothing is lost or written twice.  The check against earlier batches
-  reads only their event_id column.
+  copy, to a review-event table.  The state store remembers every event_id
+  and the micro-batch that first delivered it; each micro-batch writes only
+  its new ids, overwriting the folder of its own batch id -- so a batch
+  replayed after a failure rewrites the same rows and nothing is lost or
+  written twice.
 * :func:`stream_user_rating_stats` keeps per-user counts with Spark's
   state-store deduplication and aggregation, publishing changed users after
   every micro-batch.
@@ -55,22 +55,6 @@ def read_landed_events(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select(*PAYLOAD)
 
 
-def _land_batch(table_path: str) -> Callable[[DataFrame, int], None]:
-    def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earliest = distinct_events(batch)
-        earlier = (
-            spark.read.schema(LANDED_SCHEMA)
-            .parquet(table_path)
-            .where(F.col("batch_id") < batch_id)
-            .select("event_id")
-        )
-        fresh = earliest.join(earlier, "event_id", "left_anti").select(*PAYLOAD)
-        fresh.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
-
-    return land
-
-
 def land_review_events(
     stream: DataFrame,
     table_path: str,
@@ -79,19 +63,36 @@ def land_review_events(
 ):
     """Start landing review messages into ``table_path``; returns the streaming query.
 
+    A state-store aggregate per event_id keeps the earliest copy seen and the
+    first and latest micro-batch that delivered the id (each micro-batch is
+    stamped with its own timestamp, which a replay reuses).  A micro-batch
+    lands exactly the ids whose first batch is itself -- with their earliest
+    copy among all copies delivered so far -- into
+    ``<table_path>/batch_id=<n>``, overwriting only that folder.  Work per
+    batch is proportional to the batch, not to the history.
     ``after_batch(spark, batch_id)`` runs once a batch has landed.
     """
     spark = stream.sparkSession
     _ensure_dir(spark, table_path)
-    land = _land_batch(table_path)
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    per_event = stamped.groupBy("event_id").agg(
+        F.min(F.struct("arrived", "product_id", "user_id", "rating", "ts")).alias("_first_copy"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_latest_batch"),
+    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        land(batch, batch_id)
+        fresh = batch.where(F.col("_first_batch") == F.col("_latest_batch")).select(
+            "event_id",
+            *[F.col(f"_first_copy.{c}").alias(c) for c in ("product_id", "user_id", "rating", "ts", "arrived")],
+        )
+        fresh.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
     return (
-        stream.writeStream.foreachBatch(handle)
+        per_event.writeStream.outputMode("update")
+        .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
