@@ -19,7 +19,7 @@ by user would do exactly that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.guards import require_not_null
@@ -37,9 +37,29 @@ def user_total_aggs() -> dict[str, Column]:
     return {"n_reviews": F.count(F.lit(1)), "rating_sum": F.sum("rating")}
 
 
-def with_user_totals(reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
-    """Each review row with its author's ``n_reviews`` and ``rating_sum``."""
+BALANCED = "balanced"
+WINDOW = "window"
+
+
+def with_user_totals(
+    reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION, strategy: str = BALANCED
+) -> DataFrame:
+    """Each review row with its author's ``n_reviews`` and ``rating_sum``.
+
+    ``strategy='balanced'`` (the default) joins the per-user totals back with
+    the skew-balanced join.  ``strategy='window'`` computes them with a
+    window partitioned by user: one shuffle fewer and no second scan, but all
+    of a user's rows meet in one task, so it suits data known to have no
+    heavy reviewers.  Both give identical values.
+    """
     checked = require_not_null(reviews, KEY_COLUMNS)
+    if strategy == WINDOW:
+        per_user = Window.partitionBy("user_id")
+        return checked.select(
+            *checked.columns, *[agg.over(per_user).alias(name) for name, agg in user_total_aggs().items()]
+        )
+    if strategy != BALANCED:
+        raise ValueError("strategy must be 'balanced' or 'window'")
     return with_group_aggregates(checked, ["user_id"], user_total_aggs(), hot_fraction)
 
 
@@ -48,12 +68,15 @@ def norm_expr(rating: str = "rating", n: str = "n_reviews", total: str = "rating
     return (F.col(rating) * F.col(n) - F.col(total)) / F.col(n)
 
 
-def normalized_ratings(reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+def normalized_ratings(
+    reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION, strategy: str = BALANCED
+) -> DataFrame:
     """Every review with ``norm_rating``; one output row per input row.
 
-    Columns: product_id, user_id, rating, ts, norm_rating.
+    Columns: product_id, user_id, rating, ts, norm_rating.  ``strategy`` is
+    as in :func:`with_user_totals`.
     """
-    rows = with_user_totals(reviews, hot_fraction)
+    rows = with_user_totals(reviews, hot_fraction, strategy)
     return rows.select("product_id", "user_id", "rating", "ts", norm_expr().alias("norm_rating"))
 
 

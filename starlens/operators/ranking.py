@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.operators.normalize import normalized_ratings, with_user_totals
+from starlens.operators.normalize import BALANCED, normalized_ratings, with_user_totals
 from starlens.operators.partitioning import partition_reviews
 from starlens.operators.skew import DEFAULT_HOT_FRACTION
 from starlens.session import shared_dir
@@ -29,9 +29,11 @@ def _order(score: str, ascending: bool = False) -> list[Column]:
     return [first, F.asc("product_id")]
 
 
-def max_normalized_ratings(reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION) -> DataFrame:
+def max_normalized_ratings(
+    reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTION, strategy: str = BALANCED
+) -> DataFrame:
     """product_id, max_norm_rating: one row per product, in no order."""
-    normalized = normalized_ratings(reviews, hot_fraction)
+    normalized = normalized_ratings(reviews, hot_fraction, strategy)
     return normalized.groupBy("product_id").agg(F.max("norm_rating").alias(SCORE))
 
 
@@ -40,8 +42,8 @@ def top_products(scores: DataFrame, t: int, score: str = SCORE, ascending: bool
     return scores.orderBy(*_order(score, ascending)).limit(max(int(t), 0))
 
 
-def _f32_scores(reviews: DataFrame, hot_fraction: float) -> DataFrame:
-    rows = with_user_totals(reviews, hot_fraction)
+def _f32_scores(reviews: DataFrame, hot_fraction: float, strategy: str) -> DataFrame:
+    rows = with_user_totals(reviews, hot_fraction, strategy)
     mean32 = (F.col("rating_sum").cast("float") / F.col("n_reviews").cast("float")).cast("float")
     score32 = (F.col("rating").cast("float") - mean32).cast("float")
     return rows.groupBy("product_id").agg(F.max(score32).alias(SCORE))
@@ -53,19 +55,22 @@ def top_rated_products(
     k: int | None = None,
     precision: str = "double",
     hot_fraction: float = DEFAULT_HOT_FRACTION,
+    strategy: str = BALANCED,
 ) -> DataFrame:
     """product_id, max_norm_rating: the ``t`` products with the highest score.
 
     ``k`` optionally spreads the input over ``k`` partitions first; it never
     changes the result.  ``precision='float32'`` computes every value as an
-    IEEE 32-bit float (see :func:`top_rated_products_f32`).
+    IEEE 32-bit float (see :func:`top_rated_products_f32`).  ``strategy``
+    chooses how user totals reach the rows (see
+    :func:`starlens.operators.normalize.with_user_totals`).
     """
     if k is not None:
         reviews = partition_reviews(reviews, k)
     if precision == "double":
-        scores = max_normalized_ratings(reviews, hot_fraction)
+        scores = max_normalized_ratings(reviews, hot_fraction, strategy)
     elif precision == "float32":
-        scores = _f32_scores(reviews, hot_fraction)
+        scores = _f32_scores(reviews, hot_fraction, strategy)
     else:
         raise ValueError("precision must be 'double' or 'float32'")
     return top_products(scores, t)

@@ -135,6 +135,8 @@ def test_matches_brute_force_under_skew(spark, seed):
         assert got == pytest.approx(best, abs=1e-12)
     top = [(r.product_id, r.max_norm_rating) for r in ranking.top_rated_products(df, 10).collect()]
     assert [p for p, _ in top] == [p for p, _ in expected[:10]]
+    assert ranking.top_rated_products(df, 10, strategy="window").collect() == ranking.top_rated_products(df, 10).collect()
+    assert bag(normalize.normalized_ratings(df, strategy="window").collect()) == bag(normalize.normalized_ratings(df).collect())
     norm_rows = normalize.normalized_ratings(df, 0.05)
     sums = norm_rows.groupBy("user_id").agg(F.sum("norm_rating").alias("s")).collect()
     assert all(abs(r.s) < 1e-9 for r in sums)
