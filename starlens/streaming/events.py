@@ -10,14 +10,15 @@ event_id once and resumes from its checkpoint after a stop.
   its new ids, overwriting the folder of its own batch id -- so a batch
   replayed after a failure rewrites the same rows and nothing is lost or
   written twice.
-* :func:`stream_user_rating_stats` keeps per-user counts with Spark's
-  state-store deduplication and aggregation, publishing changed users after
-  every micro-batch.
+* :func:`stream_user_rating_stats` reads the landed table as a stream and
+  keeps per-user counts with state-store deduplication and aggregation,
+  publishing changed users after every micro-batch.
 * :func:`stream_top_rated_products` lands events and republishes the top
   products after each micro-batch.
-* :func:`stream_hourly_review_counts` counts on-time messages per event-time
-  hour with a watermark, so each hour is emitted once, when it can no longer
-  change, and state stays bounded by the lateness allowance.
+* :func:`stream_hourly_review_counts` reads the landed table as a stream and
+  counts on-time events per event-time hour with a watermark, so each hour is
+  emitted once, when it can no longer change, and state stays bounded by the
+  lateness allowance.
 """
 
 from __future__ import annotations
@@ -50,6 +51,19 @@ def _ensure_dir(spark: SparkSession, path: str) -> None:
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(jpath)
 
 
+def read_landed_stream(spark: SparkSession, table_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The landed review-event table read as a stream of its new batch folders.
+
+    Downstream jobs read this rather than the raw messages: every event_id
+    appears here with its earliest copy, so any further deduplication by
+    event_id is exact whichever copy a micro-batch sees.
+    """
+    reader = spark.readStream.schema(LANDED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(table_path).select(*PAYLOAD)
+
+
 def read_landed_events(spark: SparkSession, table_path: str) -> DataFrame:
     """The landed review-event table: one row per event_id."""
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select(*PAYLOAD)
@@ -99,16 +113,18 @@ def land_review_events(
     )
 
 
-def stream_user_rating_stats(stream: DataFrame, changes_path: str, checkpoint: str, redelivery_horizon: str | None = None):
+def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: str, redelivery_horizon: str | None = None):
     """Start maintaining per-user statistics; returns the streaming query.
 
-    Redelivered copies are dropped by event_id in the state store (exact for
-    any delay).  ``redelivery_horizon`` such as ``"1 day"`` bounds that state
-    instead, for sources that promise redeliveries within the horizon.  After
-    every micro-batch the changed users' rows are written to
-    ``<changes_path>/batch_id=<n>``; :func:`read_user_rating_stats` reads the
-    current table.
+    ``landed`` is :func:`read_landed_stream` over the table kept by
+    :func:`land_review_events`, so each event carries its earliest copy.
+    Ids seen again (a landing batch replayed after a failure) are dropped by
+    event_id in the state store.  ``redelivery_horizon`` such as ``"1 day"``
+    bounds that state instead.  After every micro-batch the changed users'
+    rows are written to ``<changes_path>/batch_id=<n>``;
+    :func:`read_user_rating_stats` reads the current table.
     """
+    stream = landed
     if redelivery_horizon:
         unique = stream.withWatermark("arrived", redelivery_horizon).dropDuplicatesWithinWatermark(["event_id"])
     else:
@@ -182,21 +198,26 @@ def _hourly_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_review_counts(stream: DataFrame, out_path: str, late_path: str, checkpoint: str):
+def stream_hourly_review_counts(landed: DataFrame, out_path: str, late_path: str, checkpoint: str):
     """Start the hourly counts; returns the (counts, late-messages) streaming queries.
 
-    Each event_id counts once, in the UTC hour of its ``ts``, if its earliest
-    copy arrived at most two hours after that hour closed; other messages go
-    to the late table at ``late_path``.  Because arrival time is a property
+    ``landed`` is :func:`read_landed_stream` over the table kept by
+    :func:`land_review_events`.  Each event_id counts once, in the UTC hour
+    of its earliest copy's ``ts``, if that copy arrived at most two hours
+    after the hour closed; other events go to the late table at
+    ``late_path``.  Because arrival time is a property
     of each message, the result does not depend on batch sizes or restarts.
     The watermark on event time trails the newest event by the lateness plus
     a minute, so an hour is emitted once every on-time message of a stream
-    read in arrival order has been seen, and its state is then dropped.
+    read in arrival order has been seen, and its state is then dropped.  Read
+    ``landed`` without a per-trigger file cap, so that each landing batch --
+    written as several files -- reaches one micro-batch whole and the
+    watermark never passes part of it.
 
     Counting distinct users per hour is a two-level aggregation: first per
     (hour, user), then per hour over those rows.
     """
-    rows = _hourly_rows(stream)
+    rows = _hourly_rows(landed)
     counted = (
         rows.where(F.col("on_time"))
         .withWatermark("event_time", "2 hours 1 minute")

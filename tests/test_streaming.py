@@ -57,7 +57,9 @@ def test_user_stats_and_top_products(spark, scratch):
     landing = f"{scratch}/in"
     _deliver(spark, landing, "a", FIRST)
     _deliver(spark, landing, "b", SECOND)
-    _run([events.stream_user_rating_stats(events.read_event_stream(spark, f"{landing}/*", 1), f"{scratch}/stats", f"{scratch}/c1")])
+    _run([events.land_review_events(events.read_event_stream(spark, f"{landing}/*", 1), f"{scratch}/landed", f"{scratch}/c0")])
+    landed = events.read_landed_stream(spark, f"{scratch}/landed", 1)
+    _run([events.stream_user_rating_stats(landed, f"{scratch}/stats", f"{scratch}/c1")])
     got = {r.user_id: (r.n_reviews, r.rating_sum) for r in events.read_user_rating_stats(spark, f"{scratch}/stats").collect()}
     assert got == {"U1": (2, 6.0), "U2": (2, 6.0), "U3": (2, 8.0)}
     stream = events.read_event_stream(spark, f"{landing}/*", 1)
@@ -70,8 +72,9 @@ def test_hourly_counts_leave_out_late_messages(spark, scratch):
     landing = f"{scratch}/in"
     _deliver(spark, landing, "a", FIRST)
     _deliver(spark, landing, "b", SECOND)
-    stream = events.read_event_stream(spark, f"{landing}/*", 1)
-    _run(events.stream_hourly_review_counts(stream, f"{scratch}/hourly", f"{scratch}/late", f"{scratch}/ckpt"))
+    _run([events.land_review_events(events.read_event_stream(spark, f"{landing}/*", 1), f"{scratch}/landed", f"{scratch}/c0")])
+    landed = events.read_landed_stream(spark, f"{scratch}/landed")
+    _run(events.stream_hourly_review_counts(landed, f"{scratch}/hourly", f"{scratch}/late", f"{scratch}/ckpt"))
     source = spark.read.schema(EVENT_DDL).parquet(f"{landing}/*")
     got = bag(events.read_hourly_review_counts(spark, f"{scratch}/hourly", source).collect())
     assert got == bag([(_hour(0), 2, 1, 3.0), (_hour(1), 1, 1, 5.0), (_hour(2), 1, 1, 3.0), (_hour(5), 1, 1, 5.0)])
@@ -92,3 +95,17 @@ def test_line_files_are_ingested_once(spark, scratch):
     got = bag(lines.read_streamed_reviews(spark, f"{scratch}/t").collect())
     assert got == bag([("P1", "U1", 4.0, 1), ("P1", "U1", 4.0, 1), ("P2", "U2", 5.0, 2)])
     assert [r.reason for r in lines.read_streamed_quarantine(spark, f"{scratch}/t").collect()] == ["too_few_fields"]
+
+
+def test_earliest_copy_wins_when_copies_differ(spark, scratch):
+    landing = f"{scratch}/in"
+    # Made-up messages: event 7 is delivered twice with different payloads.
+    _deliver(spark, landing, "a", [(7, "P1", "U1", 5.0, HOUR + 5, _at(10)), (7, "P2", "U2", 1.0, HOUR + 7200, _at(30))])
+    _deliver(spark, landing, "b", [(7, "P3", "U3", 2.0, HOUR + 9000, _at(9100)), (8, "P1", "U2", 3.0, HOUR + 60, _at(70))])
+    _run([events.land_review_events(events.read_event_stream(spark, f"{landing}/*", 1), f"{scratch}/landed", f"{scratch}/c0")])
+    landed = {r.event_id: (r.user_id, r.rating) for r in events.read_landed_events(spark, f"{scratch}/landed").collect()}
+    assert landed == {7: ("U1", 5.0), 8: ("U2", 3.0)}
+    stream = events.read_landed_stream(spark, f"{scratch}/landed", 1)
+    _run([events.stream_user_rating_stats(stream, f"{scratch}/stats", f"{scratch}/c1")])
+    stats = {r.user_id: (r.n_reviews, r.rating_sum) for r in events.read_user_rating_stats(spark, f"{scratch}/stats").collect()}
+    assert stats == {"U1": (1, 5.0), "U2": (1, 3.0)}
