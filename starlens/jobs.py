@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.operators import approx, biases, model, partitioning, quality, ranking, users
+from starlens.operators import approx, biases, model, partitioning, quality, ranking, segments, users
 from starlens.operators.normalize import join_user_means, normalized_ratings
 from starlens.plans import ingest, maintenance, reports
 from starlens.session import new_run_dir
@@ -187,3 +187,11 @@ def top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def format_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """rank, line: the 32-bit top 10 as ``(product,score)`` lines."""
     return reports.ranked_lines(ranking.top_rated_products_f32(_reviews(spark, tables_dir), 10))
+
+
+def top_rated_products_by_user_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.top_rated_products_by_user_segment(_reviews(spark, tables_dir), 10)
+
+
+def product_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.product_rating_trend(_reviews(spark, tables_dir))
