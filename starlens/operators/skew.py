@@ -95,3 +95,32 @@ def skew_split_join(
     hot_rows = big.join(hot_side, keys, "inner")
     cold_rows = big.join(hot, keys, "left_anti").join(side, keys, "inner")
     return hot_rows.unionByName(cold_rows)
+
+
+def skew_split_anti_join(
+    big: DataFrame,
+    keys_df: DataFrame,
+    keys: Sequence[str],
+    hot_fraction: float = DEFAULT_HOT_FRACTION,
+) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` do not occur in ``keys_df`` (a left anti join).
+
+    Rows of ``big``'s heavy keys (at most ``1 / hot_fraction`` of them) are
+    checked map-side against the broadcast heavy keys found in ``keys_df``;
+    only the other rows take the shuffle anti join.  Null keys never match,
+    so their rows are always kept.
+    """
+    keys = list(keys)
+    any_null = None
+    for k in keys:
+        cond = F.col(k).isNull()
+        any_null = cond if any_null is None else any_null | cond
+    # Rows with a null key are kept as they are; a shuffle would send them all
+    # to the one partition of the null hash.
+    with_null = big.where(any_null)
+    keyed = big.where(~any_null)
+    hot = F.broadcast(hot_keys(keyed, keys, hot_fraction))
+    hot_matched = F.broadcast(keys_df.select(*keys).join(hot, keys, "left_semi").distinct())
+    hot_kept = keyed.join(hot, keys, "left_semi").join(hot_matched, keys, "left_anti")
+    cold_kept = keyed.join(hot, keys, "left_anti").join(keys_df.select(*keys), keys, "left_anti")
+    return hot_kept.unionByName(cold_kept).unionByName(with_null)

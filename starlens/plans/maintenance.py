@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.skew import skew_split_anti_join
 from starlens.schema import REVIEW_COLUMNS
 from starlens.sources import snapshots
 
@@ -40,6 +41,8 @@ def merge_events_into_reviews(reviews: DataFrame, events: DataFrame) -> DataFram
     latest arrival wins (ties: the larger event_id) and replaces every stored
     row with that key; a null ts never matches.  Stored rows whose key no
     event has are kept unchanged, copies included, with a null event_id.
+    The anti join that drops replaced rows is skew-split, so a review copied
+    a huge number of times never lands in one task.
     """
     keyed = distinct_events(events).where(F.col("ts").isNotNull())
     winners = keyed.groupBy(*MERGE_KEY).agg(
@@ -48,7 +51,7 @@ def merge_events_into_reviews(reviews: DataFrame, events: DataFrame) -> DataFram
     winning_rows = winners.select(
         "product_id", "user_id", F.col("_w.rating").alias("rating"), "ts", F.col("_w.event_id").alias("event_id")
     )
-    kept = reviews.select(*REVIEW_COLUMNS).join(winners.select(*MERGE_KEY), list(MERGE_KEY), "left_anti")
+    kept = skew_split_anti_join(reviews.select(*REVIEW_COLUMNS), winners, MERGE_KEY)
     kept = kept.select(*REVIEW_COLUMNS, F.lit(None).cast("bigint").alias("event_id"))
     return kept.unionByName(winning_rows)
 

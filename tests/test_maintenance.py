@@ -47,3 +47,13 @@ def test_user_stats_count_each_event_once(spark, scratch):
     assert store.apply(_events(spark)) == 0
     got = {r.user_id: (r.n_reviews, r.rating_sum) for r in store.read().collect()}
     assert got == {"U1": (5, 16.0), "U2": (1, 1.0), "U3": (1, 5.0)}
+
+
+def test_merge_handles_heavily_copied_rows(spark):
+    # Made-up reviews: one review copied many times, half of all rows.
+    base = [("P1", "U1", 5.0, 100)] * 40 + [("P%d" % i, "U2", 3.0, i) for i in range(40)] + [("P9", "U4", 1.0, None)]
+    events = spark.createDataFrame([(1, "P1", "U1", 2.0, 100, _t(1)), (2, "P3", "U2", 4.0, 3, _t(2))], EVENT_DDL)
+    merged = maintenance.merge_events_into_reviews(reviews_df(spark, base), events).collect()
+    assert sum(1 for r in merged if r.user_id == "U1") == 1
+    assert sum(1 for r in merged if r.user_id == "U2") == 40
+    assert any(r.ts is None for r in merged)
