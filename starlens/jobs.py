@@ -26,98 +26,122 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 products whose best review stands highest above its author's mean rating."""
     return ranking.top_rated_products(_reviews(spark, tables_dir), 10)
 
 
 def top_rated_products_f32(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship top 10 computed in 32-bit floating point."""
     return ranking.top_rated_products_f32(_reviews(spark, tables_dir), 10)
 
 
 def max_normalized_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product with its largest author-normalized rating."""
     return ranking.max_normalized_ratings(_reviews(spark, tables_dir))
 
 
 def rank_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product with its score and its 1-based position in ranking order."""
     return ranking.rank_products(ranking.max_normalized_ratings(_reviews(spark, tables_dir)))
 
 
 def bottom_rated_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 products whose worst review falls furthest below its author's mean."""
     return ranking.bottom_rated_products(_reviews(spark, tables_dir), 10)
 
 
 def top_rated_products_min_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship top 10 among products with at least five reviews."""
     return ranking.top_rated_products_min_reviews(_reviews(spark, tables_dir), 10, 5)
 
 
 def top_rated_products_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top 10 products of each UTC calendar year."""
     return ranking.top_rated_products_by_year(_reviews(spark, tables_dir), 10)
 
 
 def best_review_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the review reaching its maximum normalized rating."""
     return ranking.best_review_per_product(_reviews(spark, tables_dir))
 
 
 def normalized_ratings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with its rating centered on its author's mean."""
     return normalized_ratings(_reviews(spark, tables_dir))
 
 
 def join_user_means_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reviews joined to the per-review user profiles on (user, product), m x m per pair."""
     return join_user_means(_reviews(spark, tables_dir))
 
 
 def user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user review count, rating sum and mean."""
     return users.user_rating_stats(_reviews(spark, tables_dir))
 
 
 def user_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-user sorted list of reviewed products next to the user's mean."""
     return users.user_products(_reviews(spark, tables_dir))
 
 
 def expand_user_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per review with its author's mean rating."""
     return users.expand_user_products(_reviews(spark, tables_dir))
 
 
 def count_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exact number of distinct reviewers."""
     return users.count_users(_reviews(spark, tables_dir))
 
 
 def heavy_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 users with the most reviews and their share of all reviews."""
     return users.heavy_reviewers(_reviews(spark, tables_dir), 20)
 
 
 def review_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six data-quality counts over the review table."""
     return quality.review_quality_summary(_reviews(spark, tables_dir))
 
 
 def repeat_review_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(user, product) pairs reviewed more than once and how their reviews differ."""
     return quality.repeat_review_pairs(_reviews(spark, tables_dir))
 
 
 def product_rating_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-product summary of raw and normalized ratings."""
     return quality.product_rating_profile(_reviews(spark, tables_dir))
 
 
 def approx_count_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A HyperLogLog++ estimate of the number of distinct reviewers."""
     return approx.approx_count_users(_reviews(spark, tables_dir))
 
 
 def approx_user_review_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of reviews per user."""
     return approx.approx_user_review_count_quantiles(_reviews(spark, tables_dir))
 
 
 def approx_normalized_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quantiles of normalized ratings."""
     return approx.approx_normalized_rating_quantiles(_reviews(spark, tables_dir))
 
 
 def approx_hot_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products drawing at least 1% of all reviews, in one pass."""
     return approx.approx_hot_products(_reviews(spark, tables_dir))
 
 
 def rejected_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every malformed export line with the first reason that applies."""
     return ingest.rejected_reviews(_lines(spark, tables_dir))
 
 
 def review_line_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted and rejected-per-reason line counts of the export."""
     return ingest.review_line_reason_counts(_lines(spark, tables_dir))
 
 
@@ -128,11 +152,13 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rated_products_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship top 10 fed from the raw export, malformed lines set aside."""
     quarantine = f"{new_run_dir(spark, 'from-lines')}/rejected"
     return reports.top_rated_products_from_lines(_lines(spark, tables_dir), 10, quarantine)
 
 
 def strict_review_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship top 10 of the raw export, failing on any malformed line."""
     return reports.strict_review_ranking(_lines(spark, tables_dir), 10)
 
 
@@ -153,6 +179,7 @@ def incremental_user_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def user_product_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regularized user and product rating biases around the global mean."""
     return biases.user_product_biases(_reviews(spark, tables_dir))
 
 
@@ -163,10 +190,12 @@ def rating_factor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_products_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's 10 best-scored unreviewed products under the bias model."""
     return model.recommend_products_for_users(_reviews(spark, tables_dir), 10)
 
 
 def user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The review table projected to user_id, rating, product_id."""
     return users.user_ratings(_reviews(spark, tables_dir))
 
 
@@ -176,6 +205,7 @@ def partition_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed review rows of the well-formed export lines."""
     return ingest.parse_reviews(_lines(spark, tables_dir))
 
 
@@ -190,8 +220,10 @@ def format_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rated_products_by_user_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship top 10 within each reviewer activity band."""
     return segments.top_rated_products_by_user_segment(_reviews(spark, tables_dir), 10)
 
 
 def product_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly review count and mean normalized rating per product."""
     return segments.product_rating_trend(_reviews(spark, tables_dir))
