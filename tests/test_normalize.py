@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,7 +70,8 @@ def test_true_ties_stay_tied(spark):
     assert len({r.max_norm_rating for r in top}) == 1
     f32 = {r.product_id: r.max_norm_rating for r in ranking.top_rated_products_f32(df, 3).collect()}
     assert ranking.top_rated_products_f32(df, 1).first().product_id == "A"
-    assert f32["A"] == pytest.approx(1.3333334, abs=1e-7) and f32["B"] == f32["C"]
+    assert f32["A"] == float(np.float32(1.3333334))
+    assert f32["B"] == f32["C"] == float(np.float32(1.3333333))
 
 
 def test_nan_ratings_rank_first(spark):
@@ -190,3 +192,10 @@ def test_heavy_reviewers_share(spark):
     assert [r["rank"] for r in out] == [1, 2, 3]
     assert out[0].user_id == "HEAVY"
     assert out[0].share == pytest.approx(out[0].n_reviews / 400)
+
+
+def test_input_order_changes_nothing(spark):
+    rows = _random_reviews(13)
+    forward = ranking.top_rated_products(reviews_df(spark, rows), 10).collect()
+    backward = ranking.top_rated_products(reviews_df(spark, list(reversed(rows))).repartition(7), 10).collect()
+    assert forward == backward
