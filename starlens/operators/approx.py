@@ -58,11 +58,11 @@ def approx_hot_products(reviews: DataFrame, share: float = HOT_PRODUCT_SHARE) ->
 
     One pass: per-product counts are combined map-side (each task ships one
     partial count per product it saw), and the row total is a scalar
-    subquery counting rows.  The counts reported are exact, which
+    subquery summing the same aggregate, whose shuffle Spark reuses.  The counts reported are exact, which
     is within any approximation bound.
     """
     counts = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("approx_reviews"))
-    total = reviews.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("approx_reviews")).scalar()
     return counts.where(F.col("approx_reviews") >= total * F.lit(share))
 
 
