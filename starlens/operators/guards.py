@@ -13,7 +13,10 @@ def require_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Grouping would otherwise pool every null key into one group.  The check
     is a filter, so it survives column pruning and runs inside the scan's
-    code-generated stage.
+    code-generated stage.  Joins let Spark add inferred not-null filters next
+    to it, so every plan that relies on the check also feeds the guarded rows
+    into an aggregate with no join (a row count or a per-key total), where
+    each row reaches it.
     """
     bad = None
     for c in columns:

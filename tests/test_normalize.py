@@ -85,6 +85,13 @@ def test_null_keys_fail(spark):
     df = reviews_df(spark, [("P1", None, 4.0, 1), ("P2", "U1", 3.0, 2)])
     with pytest.raises(Exception, match="null value"):
         ranking.top_rated_products(df, 10).collect()
+    with pytest.raises(Exception, match="null value"):
+        ranking.top_rated_products(df, 10, strategy="window").collect()
+    with pytest.raises(Exception, match="null value"):
+        users.user_rating_stats(df).collect()
+    no_rating = reviews_df(spark, [("P1", "U1", None, 1), ("P2", "U1", 3.0, 2)])
+    with pytest.raises(Exception, match="null value"):
+        normalize.normalized_ratings(no_rating).collect()
 
 
 def test_partition_count_changes_nothing(basic):
