@@ -61,9 +61,9 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
 def write_next(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; return its number.
 
-    ``df`` must not read from the version it is about to supersede lazily
-    and then be interrupted -- each version is a new folder, so the previous
-    one stays intact even while it is being read.
+    Each version is a new folder, so ``df`` may be computed from the current
+    version: that version stays intact while it is read, and an interrupted
+    write leaves only an uncommitted folder that readers skip.
     """
     version = next_version(df.sparkSession, root)
     df.write.mode("error").parquet(version_path(root, version))
