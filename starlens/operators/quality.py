@@ -34,31 +34,43 @@ def review_quality_summary(reviews: DataFrame) -> DataFrame:
     * rating_out_of_range -- rating not one of 1..5 (NaN included);
     * untrimmed_or_empty_id -- an empty ID or one starting or ending in white space.
 
-    The row-level checks are one aggregate; the two distinct counts are
-    scalar subqueries over partially aggregated ``groupBy`` plans.
+    One scan: rows are grouped by all four columns (exact copies collapse
+    map-side, and grouping treats nulls as equal), those groups by
+    (user_id, product_id), and the pair rows summed; every step is a
+    partial plus final aggregate, so heavily copied rows never meet in one
+    task.
     """
     rows = reviews.select(*REVIEW_COLUMNS)
-    n_distinct = rows.distinct().agg(F.count(F.lit(1))).scalar()
-    pair_rows = rows.groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
-    n_repeat_pairs = pair_rows.where(F.col("n") >= 2).agg(F.count(F.lit(1))).scalar()
-    base = rows.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("ts").isNull(), 1)).alias("null_ts"),
-        F.count(F.when(~F.col("rating").isin(*VALID_RATINGS), 1)).alias("rating_out_of_range"),
-        F.count(F.when(_untrimmed_or_empty("product_id") | _untrimmed_or_empty("user_id"), 1)).alias(
-            "untrimmed_or_empty_id"
-        ),
+    distinct_rows = rows.groupBy(*REVIEW_COLUMNS).agg(F.count(F.lit(1)).alias("m"))
+
+    def weighted(cond):
+        return F.when(cond, F.col("m")).otherwise(F.lit(0))
+
+    flagged = distinct_rows.select(
+        "user_id",
+        "product_id",
+        "m",
+        weighted(F.col("ts").isNull()).alias("null_ts"),
+        weighted(~F.col("rating").isin(*VALID_RATINGS) | F.col("rating").isNull()).alias("out_of_range"),
+        weighted(_untrimmed_or_empty("product_id") | _untrimmed_or_empty("user_id")).alias("bad_id"),
     )
-    checks = base.select(
-        "rows",
-        (F.col("rows") - F.coalesce(n_distinct, F.lit(0))).alias("duplicate_rows"),
-        F.coalesce(n_repeat_pairs, F.lit(0)).alias("repeat_pairs"),
-        "null_ts",
-        "rating_out_of_range",
-        "untrimmed_or_empty_id",
+    pairs = flagged.groupBy("user_id", "product_id").agg(
+        F.sum("m").alias("n"),
+        F.count(F.lit(1)).alias("d"),
+        F.sum("null_ts").alias("null_ts"),
+        F.sum("out_of_range").alias("out_of_range"),
+        F.sum("bad_id").alias("bad_id"),
+    )
+    totals = pairs.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("n") - F.sum("d"), F.lit(0)).alias("duplicate_rows"),
+        F.count(F.when(F.col("n") >= 2, 1)).alias("repeat_pairs"),
+        F.coalesce(F.sum("null_ts"), F.lit(0)).alias("null_ts"),
+        F.coalesce(F.sum("out_of_range"), F.lit(0)).alias("rating_out_of_range"),
+        F.coalesce(F.sum("bad_id"), F.lit(0)).alias("untrimmed_or_empty_id"),
     )
     stacked = ", ".join(f"'{c}', cast(`{c}` as bigint)" for c in CHECKS)
-    return checks.selectExpr(f"stack({len(CHECKS)}, {stacked}) as (check_name, n_rows)")
+    return totals.selectExpr(f"stack({len(CHECKS)}, {stacked}) as (check_name, n_rows)")
 
 
 def repeat_review_pairs(reviews: DataFrame) -> DataFrame:
