@@ -119,7 +119,11 @@ class UserStatsStore:
         if current is None:
             raise FileNotFoundError(f"no user statistics store at {self.root}")
         batch = distinct_events(events).select("event_id", "user_id", "rating")
-        fresh = batch.join(self._applied_ids(current), "event_id", "left_anti").checkpoint(eager=True)
+        # The applied ids are matched against the batch's ids (the small,
+        # build side, which adaptive execution broadcasts when its measured
+        # size allows), so the id history is scanned but never shuffled.
+        already = self._applied_ids(current).join(batch.select("event_id"), "event_id", "left_semi")
+        fresh = batch.join(already, "event_id", "left_anti").checkpoint(eager=True)
         n_fresh = fresh.count()
         stats = self.spark.read.parquet(snapshots.version_path(self.stats_root, current))
         delta = fresh.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("rating").alias("rating_sum"))
