@@ -153,8 +153,8 @@ def ingest_review_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_rated_products_from_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship top 10 fed from the raw export, malformed lines set aside."""
-    quarantine = f"{new_run_dir(spark, 'from-lines')}/rejected"
-    return reports.top_rated_products_from_lines(_lines(spark, tables_dir), 10, quarantine)
+    landing = f"{new_run_dir(spark, 'from-lines')}/landing"
+    return reports.top_rated_products_from_lines(_lines(spark, tables_dir), 10, landing)
 
 
 def strict_review_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
