@@ -86,8 +86,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without the 35-word passages that occur elsewhere."""
-    kept = remove_repeats(read_table(spark, tables_dir, "documents"))
-    return kept.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+    return remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept_text")
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starlens.llm.common import stored
+from starlens.llm.common import stored, words
 
 
 def level_lengths(window: int, levels: int = 3) -> list[int]:
@@ -112,13 +112,13 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     included, and all are removed.  Words are compared unchanged.  Texts that
     are null or shorter than a window lose nothing.
 
-    Returns doc_id, n_words, n_removed and kept_text (the words left, joined by
-    one space), one row per input row.
+    Returns doc_id, n_words, n_removed, kept_sha256 (of the words left, joined by
+    one space) and kept_text (those words; null where nothing was removed), one row
+    per input row.
     """
     text = F.coalesce("text", F.lit(""))
     # Equal keys of different texts would do no harm: they share lists of repeated hashes.
-    source = docs.select("doc_id", text.cast("binary").alias("text"), F.xxhash64("doc_id", text).alias("doc"))
-    texts, before = source.select("doc", "text"), None
+    texts, before = docs.select(F.xxhash64("doc_id", text).alias("doc"), text.cast("binary").alias("text")), None
     for length in level_lengths(window):
         rows = _hashes(texts, length, before, window)
         repeated = stored(rows.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated")
@@ -131,20 +131,30 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, removed, kept = [], [], []
-            for text, hits in zip(batch["text"], batch["hits"], strict=True):
+            removed, kept = [], []
+            for text, found in zip(batch["text"], batch["hits"], strict=True):
                 words = text.as_py().split()
-                counts.append(len(words))
-                if hits.is_valid:
-                    gone = covered(words, hits, window)
-                    words = [w for w, g in zip(words, gone.tolist(), strict=True) if not g]
-                removed.append(counts[-1] - len(words))
-                kept.append(b" ".join(words))
-            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(removed, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string())], names)
-
-    names = ["doc_id", "n_words", "n_removed", "kept_text"]
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return source.join(hits, "doc", "left").mapInArrow(
-        cleaned, f"doc_id {kind}, n_words bigint, n_removed bigint, kept_text string"
+                gone = covered(words, found, window).tolist()
+                removed.append(sum(gone))
+                kept.append(b" ".join(w for w, g in zip(words, gone, strict=True) if not g))
+            columns = [batch["doc"], pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc", "n_removed", "kept_text"])
+
+    # Only documents that lose words are cleaned; the others keep all words they have.
+    changed = (
+        texts.select("doc", "text")
+        .join(hits, "doc")
+        .mapInArrow(cleaned, "doc bigint, n_removed bigint, kept_text string")
+        .withColumn("kept_sha256", F.sha2("kept_text", 256))
+        .dropDuplicates(["doc"])
+    )
+    every = docs.select("doc_id", F.xxhash64("doc_id", text).alias("doc"), words(text).alias("words")).select(
+        "doc_id", "doc", F.size("words").cast("long").alias("n_words"), F.sha2(F.array_join("words", " "), 256).alias("all_sha256")
+    )
+    return every.join(changed, "doc", "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("kept_sha256", "all_sha256").alias("kept_sha256"),
+        "kept_text",
     )
