@@ -17,7 +17,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count
-from math import exp, inf, log, log1p, log10
+from math import inf, log, log10
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,6 @@ from sentencepiece import SentencePieceProcessor
 from starlens.llm.common import stored
 
 START = "▁"  # the vocabulary's mark for the start of a word
-END = "</s>"
 
 
 @lru_cache(maxsize=1)
@@ -47,43 +46,70 @@ def vocabulary(path: str) -> list[str]:
     return [p for p in pieces if p[:3] == "<0x" or (p.encode().lower() == p.encode() and START not in p[1:])]
 
 
-def edges(word: str, scores: dict[str, float], longest: int) -> list[list[tuple[int, str | None, float]]]:
-    """For each end in ``word``: (start, piece, log score) of the pieces that end there; None: spelled by bytes."""
-    out = [[] for _ in range(len(word) + 1)]
-    for end in range(1, len(word) + 1):
-        for start in range(max(0, end - longest), end):
-            if (score := scores.get(word[start:end])) is not None:
-                out[end].append((start, word[start:end], score))
-        spelled = sum(scores[f"<0x{b:02X}>"] for b in word[end - 1].encode())
-        out[end].append((end - 1, None, spelled))
-    return out
-
-
-def _log_sum(terms: list[float]) -> float:
-    top = max(terms)
-    return top + log(sum(exp(t - top) for t in terms))
-
-
-def forward(lattice: list[list[tuple[int, str | None, float]]]) -> list[float]:
-    """Log probability of each prefix, over all its segmentations."""
-    totals = [0.0]
-    for arriving in lattice[1:]:
-        totals.append(_log_sum([totals[start] + score for start, _, score in arriving]))
-    return totals
+class Spelling:
+    """Scores of vocabulary pieces, and the words they can spell.
 
+    Words of equal length are worked on together: each pair of places in them is
+    one array operation over all words.
+    """
 
-def expected_pieces(word: str, scores: dict[str, float], longest: int) -> Iterator[tuple[str, float]]:
-    """How often each piece is expected in a random segmentation of ``word``."""
-    lattice = edges(word, scores, longest)
-    before, after = forward(lattice), [-inf] * len(word) + [0.0]
-    for end in range(len(word), 0, -1):
-        for start, piece, score in lattice[end]:
-            share = exp(before[start] + score + after[end] - before[-1])
-            if piece is None:
-                yield from ((f"<0x{b:02X}>", share) for b in word[end - 1].encode())
-            else:
-                yield piece, share
-            after[start] = _log_sum([after[start], score + after[end]])
+    def __init__(self, pieces: list[str], counts: np.ndarray | None = None):
+        self.pieces = {p: i for i, p in enumerate(pieces)}
+        self.longest = max(map(len, pieces))
+        held = (np.zeros(len(pieces)) if counts is None else counts) + 0.01
+        scores = np.log(held / held.sum())
+        self.bytes = {b: scores[self.pieces[f"<0x{b:02X}>"]] for b in range(256)}
+        self.scores = np.append(scores, -inf)  # at -1: no such piece
+
+    def arcs(self, words: list[str]) -> list[list[tuple[int, np.ndarray, np.ndarray]]]:
+        """For each end in ``words``: (start, the piece between in each word, its log score).
+
+        A character that is no piece (-1) is spelled with its bytes.
+        """
+        out: list[list] = [[] for _ in range(len(words[0]) + 1)]
+        for end in range(1, len(out)):
+            for start in range(max(0, end - self.longest), end):
+                ids = np.array([self.pieces.get(w[start:end], -1) for w in words])
+                scores = self.scores[ids]
+                if end == start + 1:
+                    for k in np.flatnonzero(ids < 0):
+                        scores[k] = sum(self.bytes[b] for b in words[k][start].encode())
+                if (scores > -inf).any():
+                    out[end].append((start, ids, scores))
+        return out
+
+    def forward(self, arcs: list[list[tuple[int, np.ndarray, np.ndarray]]]) -> list[np.ndarray]:
+        """Log probability of each prefix of each word, over all its segmentations."""
+        totals = [np.zeros(len(arcs[1][0][1]))]
+        for arriving in arcs[1:]:
+            totals.append(np.logaddexp.reduce([totals[start] + scores for start, _, scores in arriving]))
+        return totals
+
+    def expected(self, words: list[str]) -> np.ndarray:
+        """How often each piece is expected in random segmentations of ``words``."""
+        arcs, counts = self.arcs(words), np.zeros(len(self.pieces))
+        before = self.forward(arcs)
+        after = [np.full(len(words), -inf) for _ in before[1:]] + [np.zeros(len(words))]
+        for end in range(len(arcs) - 1, 0, -1):
+            for start, ids, scores in arcs[end]:
+                share = np.exp(before[start] + scores + after[end] - before[-1])
+                counts += np.bincount(ids[ids >= 0], share[ids >= 0], len(counts))
+                after[start] = np.logaddexp(after[start], scores + after[end])
+        return counts
+
+    def totals(self, words: list[str]) -> np.ndarray:
+        """Log probability of each of ``words``, which may differ in length."""
+        out = np.empty(len(words))
+        for places in by_length(words):
+            out[places] = self.forward(self.arcs([START + words[k] for k in places]))[-1]
+        return out
+
+
+def by_length(words: list[str]) -> list[np.ndarray]:
+    """The places of ``words``, grouped by their length."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    order = np.argsort(lengths, kind="stable")
+    return [g for g in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(g)]
 
 
 def word_blocks(docs: DataFrame, held_out: Column, block_bytes: int = 1 << 25) -> DataFrame:
@@ -146,42 +172,45 @@ def word_blocks(docs: DataFrame, held_out: Column, block_bytes: int = 1 << 25) -
     )
 
 
-def _per_word(words: DataFrame, count_pieces) -> dict[str, float]:
-    """Sums of what ``count_pieces`` yields for every word seen in training; a row for each piece at most."""
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, float] = defaultdict(float)
-        for batch in batches:
-            for word in batch["word"].to_pylist():
-                for piece, times in count_pieces(START + word):
-                    sums[piece] += times
-        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.string()), pa.array(list(sums.values()), pa.float64())], ["piece", "n"])
-
-    found = words.where("used > 0").select("word").mapInArrow(partial, "piece string, n double")
-    return {r["piece"]: r["n"] for r in found.groupBy("piece").agg(F.sum("n").alias("n")).collect()}
-
-
-def learn_scores(words: DataFrame, model: str, steps: int = 1) -> dict[str, float]:
-    """Natural-log probability of every piece and of :data:`END`, from the words that ``words`` has seen used.
+def learn_spelling(words: DataFrame, model: str, steps: int = 1) -> Spelling:
+    """Learn the pieces' probabilities from the words that ``words`` has seen used.
 
     Starts from the vocabulary's own segmentation of each word and takes
     ``steps`` of expectation maximization over all segmentations.  Every distinct
     word counts once: spelling is for new words, which are like rare ones.
     """
     pieces = vocabulary(model)
-    longest = max(map(len, pieces))
 
-    def normalized(counts: dict[str, float]) -> dict[str, float]:
-        held = {p: counts.get(p, 0.0) + 0.01 for p in pieces} | {END: 0.01}
-        total = log(sum(held.values()))
-        return {p: log(n) - total for p, n in held.items()}
+    def segmented(found: list[str]) -> np.ndarray:
+        places = {p: i for i, p in enumerate(pieces)}
+        ids = [places[p] for word in _processor(model).encode(found, out_type=str) for p in word if p in places]
+        return np.bincount(ids, minlength=len(pieces)).astype(float)
 
-    scores = normalized(
-        _per_word(words, lambda word: ((p, 1.0) for p in _processor(model).encode(word[1:], out_type=str)))
-    )
+    def counted(count_pieces) -> np.ndarray:
+        """``count_pieces`` summed over all words; each task returns a number for each piece it met."""
+
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(len(pieces))
+            for batch in batches:
+                sums += count_pieces(batch["word"].to_pylist())
+            met = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(sums[met])], ["piece", "n"])
+
+        found = words.where("used > 0").select("word").mapInArrow(partial, "piece bigint, n double")
+        out = np.zeros(len(pieces))
+        for piece, n in found.groupBy("piece").agg(F.sum("n")).collect():
+            out[piece] = n
+        return out
+
+    spelling = Spelling(pieces, counted(segmented))
     for _ in range(steps):
-        scores = normalized(_per_word(words, lambda word, scores=scores: expected_pieces(word, scores, longest)))
-    return scores
+
+        def expected(found: list[str], spelling: Spelling = spelling) -> np.ndarray:
+            groups = [spelling.expected([START + found[k] for k in places]) for places in by_length(found)]
+            return np.sum([np.zeros(len(pieces)), *groups], axis=0)
+
+        spelling = Spelling(pieces, counted(expected))
+    return spelling
 
 
 def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int = 1) -> DataFrame:
@@ -206,20 +235,16 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int =
     ).first()
     total, distinct = total + ends, distinct + (ends > 0)
     spelled = (once + 1) / (total + 1)
-    scores = learn_scores(words, model, steps)
-    longest = max(map(len, scores))
+    spelling = learn_spelling(words, model, steps)
 
-    def probability(used: int, spelling: float) -> float:
-        """Log10 of a token's chance as a known token or by ``spelling`` (a natural logarithm)."""
-        ways = [log(spelled) + spelling]
-        if used and spelled < 1:
-            ways.append(log1p(-spelled) + log(used / total))
-        return _log_sum(ways) / log(10)
+    def probability(used: np.ndarray, spelling: np.ndarray) -> np.ndarray:
+        """Log10 of each token's chance as a known token or by ``spelling`` (a natural logarithm)."""
+        known = np.log(np.maximum((1 - spelled) * used / max(total, 1), 1e-300))
+        return np.logaddexp(log(spelled) + spelling, known) / log(10)
 
     def marginal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = zip(batch["_word"].to_pylist(), batch["count"].to_pylist(), strict=True)
-            found = [probability(n, forward(edges(START + w, scores, longest))[-1]) for w, n in counted]
+            found = probability(batch["count"].to_numpy(), spelling.totals(batch["_word"].to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], ["_word", "count", "score"])
 
     known = stored(
@@ -229,7 +254,7 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int =
         "word-scores",
     )
     base = total + 0.5 * (distinct + 1)
-    end_known, end_base, end_score = int(ends > 0), log10((ends + 0.5) / base), probability(ends, scores[END])
+    end_known, end_base, end_score = int(ends > 0), log10((ends + 0.5) / base), float(probability(np.array(ends), np.array(-700.0)))
     names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def summed(words: pa.Table, texts: pa.Table) -> pa.Table:
