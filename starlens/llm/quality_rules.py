@@ -80,13 +80,13 @@ def base_failed() -> Column:
 
 # What a condition can test, by name.
 FEATURES = {
-    "words": F.col("n_words").cast("double"),
-    "letters_per_word": F.try_divide("word_chars", "n_words"),
-    "symbols_per_word": F.try_divide("n_symbols", "n_words"),
-    "repeated_lines": F.col("n_dup_lines").cast("double"),
-    "repeated_share": F.try_divide("n_repeat_words", "n_words"),
-    "capital_share": F.try_divide("n_capitals", "word_chars"),
-    "distinct_share": F.try_divide("n_distinct_words", "n_words"),
+    "words": "double(n_words)",
+    "letters_per_word": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "repeated_lines": "double(n_dup_lines)",
+    "repeated_share": "try_divide(n_repeat_words, n_words)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "distinct_share": "try_divide(n_distinct_words, n_words)",
 }
 
 
@@ -191,7 +191,7 @@ def learn_rules(
     third = F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0
     rows = stored(
         labelled.where("bad is not null and n_words > 0").select(
-            "bad", third.alias("prune"), *[v.alias(k) for k, v in FEATURES.items()]
+            "bad", third.alias("prune"), *[F.expr(v).alias(k) for k, v in FEATURES.items()]
         ),
         "labelled",
     )
@@ -214,7 +214,7 @@ def rejecting_rule(rules: list[Rule]) -> Column:
     """The text of the first rule that holds, or null: the decision list as one expression."""
     out = F.when(F.lit(False), F.lit(None).cast("string"))
     for rule in rules:
-        holds = reduce(lambda a, b: a & b, [c.column(FEATURES[c.feature]) for c in rule])
+        holds = reduce(lambda a, b: a & b, [c.column(F.expr(FEATURES[c.feature])) for c in rule])
         out = out.when(holds, F.lit(" and ".join(map(str, rule))))
     return out
 
