@@ -34,6 +34,24 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return first.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in PAYLOAD], F.col("_e.arrived").alias("arrived"))
 
 
+def _merged(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """``stored`` (reviews with event_id and arrived, null for rows no message made) after ``events``."""
+    made = stored.where("event_id is not null").select("event_id", *PAYLOAD, "arrived")
+    keyed = distinct_events(events.select(*made.columns).unionByName(made)).where(F.col("ts").isNotNull())
+    winners = keyed.groupBy(*MERGE_KEY).agg(F.max(F.struct("arrived", "event_id", "rating")).alias("_w"))
+    winning_rows = winners.select(
+        "product_id", "user_id", F.col("_w.rating").alias("rating"), "ts",
+        F.col("_w.event_id").alias("event_id"), F.col("_w.arrived").alias("arrived"),
+    )
+    kept = skew_split_anti_join(stored.where("event_id is null"), winners, MERGE_KEY)
+    return kept.select(*winning_rows.columns).unionByName(winning_rows)
+
+
+def _unmerged(reviews: DataFrame) -> DataFrame:
+    none = F.lit(None)
+    return reviews.select(*REVIEW_COLUMNS, none.cast("bigint").alias("event_id"), none.cast("timestamp").alias("arrived"))
+
+
 def merge_events_into_reviews(reviews: DataFrame, events: DataFrame) -> DataFrame:
     """product_id, user_id, rating, ts, event_id: the review table after the upsert.
 
@@ -44,32 +62,29 @@ def merge_events_into_reviews(reviews: DataFrame, events: DataFrame) -> DataFram
     The anti join that drops replaced rows is skew-split, so a review copied
     a huge number of times never lands in one task.
     """
-    keyed = distinct_events(events).where(F.col("ts").isNotNull())
-    winners = keyed.groupBy(*MERGE_KEY).agg(
-        F.max(F.struct("arrived", "event_id", "rating")).alias("_w")
-    )
-    winning_rows = winners.select(
-        "product_id", "user_id", F.col("_w.rating").alias("rating"), "ts", F.col("_w.event_id").alias("event_id")
-    )
-    kept = skew_split_anti_join(reviews.select(*REVIEW_COLUMNS), winners, MERGE_KEY)
-    kept = kept.select(*REVIEW_COLUMNS, F.lit(None).cast("bigint").alias("event_id"))
-    return kept.unionByName(winning_rows)
+    return _merged(_unmerged(reviews), events).drop("arrived")
 
 
 def merge_events_into_table(spark: SparkSession, table_root: str, events: DataFrame) -> DataFrame:
     """Upsert ``events`` into the review snapshot table at ``table_root``.
 
-    The merged table is written as the next committed version; merging the
-    same events again writes an identical version.
+    The merged table is written as the next committed version.  Its rows keep
+    their message's id and arrival, and ``<table_root>/applied`` lists all ids
+    merged so far: a message delivered again in a later batch changes nothing,
+    and merging the same events again writes an identical version.
     """
-    current = snapshots.read_latest(spark, table_root)
-    snapshots.write_next(merge_events_into_reviews(current, events), table_root)
-    return snapshots.read_latest(spark, table_root)
+    applied = spark.read.schema("event_id bigint").parquet(f"{table_root}/applied")
+    fresh = events.join(applied, "event_id", "left_anti")
+    snapshots.write_next(_merged(snapshots.read_latest(spark, table_root), fresh), table_root)
+    # After the version: if this write is lost, the next merge repeats the same events.
+    events.select("event_id").distinct().write.mode("append").parquet(f"{table_root}/applied")
+    return snapshots.read_latest(spark, table_root).drop("arrived")
 
 
 def create_review_table(reviews: DataFrame, table_root: str) -> None:
     """Store ``reviews`` as version 1 of a review snapshot table."""
-    snapshots.write_next(reviews.select(*REVIEW_COLUMNS, F.lit(None).cast("bigint").alias("event_id")), table_root)
+    reviews.sparkSession.createDataFrame([], "event_id bigint").write.parquet(f"{table_root}/applied")
+    snapshots.write_next(_unmerged(reviews), table_root)
 
 
 class UserStatsStore:

@@ -113,23 +113,17 @@ def land_review_events(
     )
 
 
-def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: str, redelivery_horizon: str | None = None):
+def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: str):
     """Start maintaining per-user statistics; returns the streaming query.
 
     ``landed`` is :func:`read_landed_stream` over the table kept by
     :func:`land_review_events`, so each event carries its earliest copy.
     Ids seen again (a landing batch replayed after a failure) are dropped by
-    event_id in the state store.  ``redelivery_horizon`` such as ``"1 day"``
-    bounds that state instead.  After every micro-batch the changed users'
+    event_id in the state store.  After every micro-batch the changed users'
     rows are written to ``<changes_path>/batch_id=<n>``;
     :func:`read_user_rating_stats` reads the current table.
     """
-    stream = landed
-    if redelivery_horizon:
-        unique = stream.withWatermark("arrived", redelivery_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    else:
-        unique = stream.dropDuplicates(["event_id"])
-    stats = unique.groupBy("user_id").agg(
+    stats = landed.dropDuplicates(["event_id"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.sum("rating").alias("rating_sum")
     )
 

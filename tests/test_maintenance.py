@@ -39,6 +39,19 @@ def test_merge_replaces_and_adds(spark, scratch):
     assert snapshots.committed_versions(spark, root) == [1, 2, 3]
 
 
+def test_later_batches_keep_earlier_messages(spark, scratch):
+    root = f"{scratch}/reviews"
+    maintenance.create_review_table(reviews_df(spark, [("P1", "U1", 5.0, 100), ("P3", "U2", 4.0, None)]), root)
+    maintenance.merge_events_into_table(spark, root, _events(spark))
+    # Made-up messages: a review of another key, and old messages delivered again.
+    later = [(7, "P7", "U7", 3.0, 700, _t(20)), (2, "P2", "U1", 3.0, 200, _t(30)), (3, "P2", "U1", 1.0, 200, _t(31))]
+    merged = maintenance.merge_events_into_table(spark, root, spark.createDataFrame(later, EVENT_DDL))
+    assert bag(merged.collect()) == bag(
+        [("P3", "U2", 4.0, None, None), ("P1", "U1", 2.0, 100, 1), ("P2", "U1", 1.0, 200, 3)]
+        + [("P9", "U3", 5.0, 300, 4), ("P7", "U7", 3.0, 700, 7)]
+    )
+
+
 def test_user_stats_count_each_event_once(spark, scratch):
     reviews = reviews_df(spark, [("P1", "U1", 5.0, 100), ("P1", "U1", 5.0, 100), ("P5", "U2", 1.0, 7)])
     store = maintenance.UserStatsStore(spark, f"{scratch}/stats")
