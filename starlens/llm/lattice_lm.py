@@ -247,11 +247,8 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int =
             found = probability(batch["count"].to_numpy(), spelling.totals(batch["_word"].to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], ["_word", "count", "score"])
 
-    known = stored(
-        words.select(F.col("word").alias("_word"), F.col("used").alias("count")).mapInArrow(
-            marginal, "_word string, count bigint, score double"
-        ),
-        "word-scores",
+    known = words.select(F.col("word").alias("_word"), F.col("used").alias("count")).mapInArrow(
+        marginal, "_word string, count bigint, score double"
     )
     base = total + 0.5 * (distinct + 1)
     end_known, end_base, end_score = int(ends > 0), log10((ends + 0.5) / base), float(probability(np.array(ends), np.array(-700.0)))
