@@ -15,26 +15,29 @@ event_id once and resumes from its checkpoint after a stop.
   publishing changed users after every micro-batch.
 * :func:`stream_top_rated_products` lands events and republishes the top
   products after each micro-batch.
-* :func:`stream_hourly_review_counts` reads the landed table as a stream and
-  counts on-time events per event-time hour with a watermark, so each hour is
-  emitted once, when it can no longer change, and state stays bounded by the
-  lateness allowance.
+* :func:`stream_hourly_review_counts` lands events and counts the on-time ones
+  per event-time hour.  Arrival times tell when an hour can no longer change;
+  it is then emitted once, and only hours still open are carried on.
+
+Every job takes a ``trigger`` (the arguments of ``DataStreamWriter.trigger``); by
+default it works through what is there and stops.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.operators.ranking import top_rated_products
-from starlens.plans.maintenance import distinct_events
 from starlens.schema import EVENT_SCHEMA
+from starlens.sources import snapshots
 
 LANDED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 PAYLOAD = ("event_id", "product_id", "user_id", "rating", "ts", "arrived")
+ALL_AVAILABLE = {"availableNow": True}
 
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,6 +77,7 @@ def land_review_events(
     table_path: str,
     checkpoint: str,
     after_batch: Callable[[SparkSession, int], None] | None = None,
+    trigger: dict | None = None,
 ):
     """Start landing review messages into ``table_path``; returns the streaming query.
 
@@ -108,12 +112,12 @@ def land_review_events(
         per_event.writeStream.outputMode("update")
         .foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ALL_AVAILABLE))
         .start()
     )
 
 
-def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: str):
+def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: str, trigger: dict | None = None):
     """Start maintaining per-user statistics; returns the streaming query.
 
     ``landed`` is :func:`read_landed_stream` over the table kept by
@@ -134,7 +138,7 @@ def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: s
         stats.writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ALL_AVAILABLE))
         .start()
     )
 
@@ -152,7 +156,9 @@ def read_user_rating_stats(spark: SparkSession, changes_path: str) -> DataFrame:
     )
 
 
-def stream_top_rated_products(stream: DataFrame, table_path: str, top_path: str, checkpoint: str, t: int = 10):
+def stream_top_rated_products(
+    stream: DataFrame, table_path: str, top_path: str, checkpoint: str, t: int = 10, trigger: dict | None = None
+):
     """Land review messages and republish the top ``t`` products after each micro-batch.
 
     A user's new reviews move that user's mean and hence earlier scores, so
@@ -164,7 +170,7 @@ def stream_top_rated_products(stream: DataFrame, table_path: str, top_path: str,
         top = top_rated_products(read_landed_events(spark, table_path), t)
         top.write.mode("overwrite").parquet(f"{top_path}/batch_id={batch_id}")
 
-    return land_review_events(stream, table_path, checkpoint, after_batch=refresh)
+    return land_review_events(stream, table_path, checkpoint, after_batch=refresh, trigger=trigger)
 
 
 def read_published_top(spark: SparkSession, top_path: str) -> DataFrame:
@@ -174,110 +180,81 @@ def read_published_top(spark: SparkSession, top_path: str) -> DataFrame:
     return published.where(F.col("batch_id") == latest).select("product_id", "max_norm_rating")
 
 
-# A message counts toward its event-time hour if it arrives at most this long
-# after the hour closes.
-LATENESS = "2 hours"
-_LATENESS_SECONDS = 2 * 3600
+# A message counts toward its event-time hour if it arrives at most this many
+# seconds after the hour closes.
+LATENESS = 2 * 3600
 
+_OPEN_HOURS = "window_start timestamp, user_id string, n bigint, n_rated bigint, rating_sum double"
 
-def _hourly_rows(events: DataFrame) -> DataFrame:
-    event_time = F.timestamp_seconds(F.col("ts"))
-    window_start = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
-    deadline = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)) + 3600 + _LATENESS_SECONDS)
-    return events.select(
-        *PAYLOAD,
-        event_time.alias("event_time"),
-        window_start.alias("window_start"),
-        (F.col("arrived") <= deadline).alias("on_time"),
-    )
 
+def _deadline(window_start: Column) -> Column:
+    """The latest arrival that counts toward the hour."""
+    return window_start + F.make_dt_interval(secs=F.lit(3600 + LATENESS))
 
-def stream_hourly_review_counts(landed: DataFrame, out_path: str, late_path: str, checkpoint: str):
-    """Start the hourly counts; returns the (counts, late-messages) streaming queries.
 
-    ``landed`` is :func:`read_landed_stream` over the table kept by
-    :func:`land_review_events`.  Each event_id counts once, in the UTC hour
-    of its earliest copy's ``ts``, if that copy arrived at most two hours
-    after the hour closed; other events go to the late table at
-    ``late_path``.  Because arrival time is a property
-    of each message, the result does not depend on batch sizes or restarts.
-    The watermark on event time trails the newest event by the lateness plus
-    a minute, so an hour is emitted once every on-time message of a stream
-    read in arrival order has been seen, and its state is then dropped.  Read
-    ``landed`` without a per-trigger file cap, so that each landing batch --
-    written as several files -- reaches one micro-batch whole and the
-    watermark never passes part of it.
-
-    Counting distinct users per hour is a two-level aggregation: first per
-    (hour, user), then per hour over those rows.
-    """
-    rows = _hourly_rows(landed)
-    counted = (
-        rows.where(F.col("on_time"))
-        .withWatermark("event_time", "2 hours 1 minute")
-        .dropDuplicates(["event_id", "event_time"])
-    )
-    per_user = counted.groupBy(F.window("event_time", "1 hour").alias("w"), "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    )
-    per_hour = per_user.groupBy(F.window(F.window_time("w"), "1 hour").alias("hour")).agg(
-        F.sum("n").alias("n_reviews"), F.count(F.lit(1)).alias("n_users"), F.sum("s").alias("rating_sum")
-    )
-    result = per_hour.select(
-        F.col("hour.start").alias("window_start"),
-        "n_reviews",
-        "n_users",
-        (F.col("rating_sum") / F.col("n_reviews")).alias("avg_rating"),
-    )
-    counts_query = (
-        result.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", f"{checkpoint}/counts")
-        .trigger(availableNow=True)
-        .start()
-    )
-    late_query = (
-        rows.where(~F.col("on_time"))
-        .select(*PAYLOAD)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", late_path)
-        .option("checkpointLocation", f"{checkpoint}/late")
-        .trigger(availableNow=True)
-        .start()
-    )
-    return counts_query, late_query
+def _hourly_rows(events: DataFrame) -> DataFrame:
+    hour = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
+    on_time = F.coalesce(F.col("arrived") <= _deadline(F.col("window_start")), F.lit(False))
+    return events.select(*PAYLOAD, hour.alias("window_start")).withColumn("on_time", on_time)
+
 
+def _per_hour(users: DataFrame) -> DataFrame:
+    """The hourly counts of rows that each sum up one user's reviews in one hour."""
+    return users.groupBy("window_start").agg(
+        F.sum("n").alias("n_reviews"),
+        F.count("user_id").alias("n_users"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n_rated")).alias("avg_rating"),
+    )
 
-def hourly_review_counts(events: DataFrame) -> DataFrame:
-    """The hourly counts of a bounded set of messages, as a batch job.
 
-    Same rules as :func:`stream_hourly_review_counts`; used to close the
-    hours still open when a stream ends for good.
+def stream_hourly_review_counts(
+    stream: DataFrame, table_path: str, out_path: str, checkpoint: str, trigger: dict | None = None
+):
+    """Land review messages and count the on-time ones by hour; returns the streaming query.
+
+    Each event_id counts once, in the UTC hour of its earliest copy's ``ts``,
+    if that copy arrived at most two hours after the hour closed; other events go
+    to ``<out_path>/late``.  Messages have to come in order of arrival.  After a
+    micro-batch has landed whole, hours whose deadline lies before its latest
+    arrival are final and written to ``<out_path>/hours``.  What counts and when
+    an hour closes depends on arrival times alone, so the result is the same for
+    any batch sizes, stops and restarts, and one message with a far-off ``ts``
+    closes nothing.
+
+    Open hours are carried on as one row per hour and user in ``<out_path>/open``,
+    a version for each batch; a batch replayed after a failure starts from
+    the version before it.
     """
-    rows = _hourly_rows(distinct_events(events))
-    on_time = rows.where(F.col("on_time"))
-    return on_time.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("n_reviews"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.avg("rating").alias("avg_rating"),
-    )
+    open_root = f"{out_path}/open"
+
+    def count_hours(spark: SparkSession, batch_id: int) -> None:
+        rows = _hourly_rows(spark.read.schema(EVENT_SCHEMA).parquet(f"{table_path}/batch_id={batch_id}"))
+        late = rows.where(~F.col("on_time")).select(*PAYLOAD)
+        late.write.mode("overwrite").parquet(f"{out_path}/late/batch_id={batch_id}")
+        users = rows.where("on_time").groupBy("window_start", "user_id").agg(
+            F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"), F.sum("rating").alias("rating_sum")
+        )
+        if batch_id:
+            before = spark.read.schema(_OPEN_HOURS).parquet(snapshots.version_path(open_root, batch_id))
+            users = users.unionByName(before).groupBy("window_start", "user_id").agg(
+                *[F.sum(c).alias(c) for c in ("n", "n_rated", "rating_sum")]
+            )
+        latest = rows.agg(F.max("arrived")).scalar()
+        final = F.coalesce(_deadline(F.col("window_start")) < latest, F.lit(False))
+        _per_hour(users.where(final)).write.mode("overwrite").parquet(f"{out_path}/hours/batch_id={batch_id}")
+        users.where(~final).write.mode("overwrite").parquet(snapshots.version_path(open_root, batch_id + 1))
+
+    return land_review_events(stream, table_path, checkpoint, after_batch=count_hours, trigger=trigger)
 
 
-def read_hourly_review_counts(spark: SparkSession, out_path: str, source: DataFrame | None = None) -> DataFrame:
-    """window_start, n_reviews, n_users, avg_rating emitted by the stream.
+def read_hourly_review_counts(spark: SparkSession, out_path: str, ended: bool = False) -> DataFrame:
+    """window_start, n_reviews, n_users, avg_rating of the hours that are final.
 
-    With ``source`` (the messages read as a batch), hours the stream has not
-    emitted yet -- those still open at the end of the input -- are computed
-    from it with the same rules and added, closing the stream for good.
+    With ``ended`` the stream has ended for good, and the hours still open are final too.
     """
-    schema = "window_start timestamp, n_reviews bigint, n_users bigint, avg_rating double"
-    emitted = spark.read.schema(schema).parquet(out_path)
-    if source is None:
-        return emitted
-    pending = hourly_review_counts(source).join(emitted.select("window_start"), "window_start", "left_anti")
-    return emitted.unionByName(pending)
+    schema = "window_start timestamp, n_reviews bigint, n_users bigint, avg_rating double, batch_id bigint"
+    emitted = spark.read.schema(schema).parquet(f"{out_path}/hours").drop("batch_id")
+    return emitted.unionByName(_per_hour(snapshots.read_latest(spark, f"{out_path}/open"))) if ended else emitted
 
 
 # Reference SQL (DuckDB) over a ``review_events`` view, used by the tests.

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starlens.plans.ingest import ACCEPTED, LANDING_SCHEMA, REJECTED, landing_rows
 from starlens.schema import REVIEW_COLUMNS
+from starlens.streaming.events import ALL_AVAILABLE
 
 STREAM_LANDING_SCHEMA = T.StructType([*LANDING_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
@@ -27,8 +28,11 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.load(path)
 
 
-def stream_ingest_review_lines(stream: DataFrame, root: str, checkpoint: str):
-    """Start ingesting a stream of export lines into ``root``; returns the query."""
+def stream_ingest_review_lines(stream: DataFrame, root: str, checkpoint: str, trigger: dict | None = None):
+    """Start ingesting a stream of export lines into ``root``; returns the query.
+
+    ``trigger`` is as in :mod:`starlens.streaming.events`.
+    """
 
     def land(batch: DataFrame, batch_id: int) -> None:
         landing_rows(batch).write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/batch_id={batch_id}")
@@ -36,7 +40,7 @@ def stream_ingest_review_lines(stream: DataFrame, root: str, checkpoint: str):
     return (
         stream.writeStream.foreachBatch(land)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
+        .trigger(**(trigger or ALL_AVAILABLE))
         .start()
     )
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from starlens.streaming import events, lines
 from tests.helpers import bag
 
@@ -68,19 +70,27 @@ def test_user_stats_and_top_products(spark, scratch):
     assert top == [("P1", 2.0), ("P2", -1.0)]
 
 
-def test_hourly_counts_leave_out_late_messages(spark, scratch):
-    landing = f"{scratch}/in"
-    _deliver(spark, landing, "a", FIRST)
-    _deliver(spark, landing, "b", SECOND)
-    _run([events.land_review_events(events.read_event_stream(spark, f"{landing}/*", 1), f"{scratch}/landed", f"{scratch}/c0")])
-    landed = events.read_landed_stream(spark, f"{scratch}/landed")
-    _run(events.stream_hourly_review_counts(landed, f"{scratch}/hourly", f"{scratch}/late", f"{scratch}/ckpt"))
-    source = spark.read.schema(EVENT_DDL).parquet(f"{landing}/*")
-    got = bag(events.read_hourly_review_counts(spark, f"{scratch}/hourly", source).collect())
-    assert got == bag([(_hour(0), 2, 1, 3.0), (_hour(1), 1, 1, 5.0), (_hour(2), 1, 1, 3.0), (_hour(5), 1, 1, 5.0)])
-    late = spark.read.parquet(f"{scratch}/late").collect()
-    assert [r.event_id for r in late] == [4]
-    assert bag(events.hourly_review_counts(source).collect()) == got
+@pytest.mark.parametrize("files, stop", [(1, False), (None, False), (1, True)])
+def test_hourly_counts_do_not_depend_on_batches(spark, scratch, files, stop):
+    landing, out = f"{scratch}/in", f"{scratch}/hourly"
+
+    def count():
+        stream = events.read_event_stream(spark, f"{landing}/*", files)
+        _run([events.stream_hourly_review_counts(stream, f"{scratch}/landed", out, f"{scratch}/ckpt")])
+
+    # Made up: a message whose time lies far ahead closes no hour.
+    ahead = (9, "P1", "U9", 1.0, HOUR + 10**7, _at(45))
+    in_order = sorted([*FIRST, *SECOND, ahead], key=lambda row: row[-1])
+    for k in range(0, len(in_order), 3):
+        _deliver(spark, landing, f"part{k}", in_order[k : k + 3])
+        if stop:
+            count()
+    count()
+    final = [(_hour(0), 2, 1, 3.0), (_hour(1), 1, 1, 5.0), (_hour(2), 1, 1, 3.0)]
+    still_open = [(_hour(5), 1, 1, 5.0), (_hour(10**7 // 3600), 1, 1, 1.0)]
+    assert bag(events.read_hourly_review_counts(spark, out).collect()) == bag(final)
+    assert bag(events.read_hourly_review_counts(spark, out, ended=True).collect()) == bag(final + still_open)
+    assert [r.event_id for r in spark.read.parquet(f"{out}/late").collect()] == [4]
 
 
 def test_line_files_are_ingested_once(spark, scratch):
