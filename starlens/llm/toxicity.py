@@ -1,10 +1,11 @@
 """Toxic spans by a linear-chain conditional random field.
 
-Words that stand in toxic documents far more often than in others are marks.  The
-field reads each token as unmarked or as a mark of some strength and tags it as toxic
-or not; it is fitted to labelled documents, in which the marks of toxic documents are
-the toxic tokens.  Forward-backward gives each mark's marginal, the marks' marginals
-give the document's score, and likely ones give the offending offsets.
+Words and word stems that stand in toxic documents far more often than in others are
+marks.  The field reads each token as unmarked or as a mark of some strength and tags it
+as toxic or not; it is fitted to labelled documents, in which the marks of toxic
+documents are the toxic tokens.  Forward-backward gives each mark's marginal.  The number
+of toxic tokens to expect, alone and for the text's length, gives the document's score,
+and likely marks give the offending offsets.
 """
 
 from __future__ import annotations
@@ -12,22 +13,22 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.common import lower_ascii, stored
 
 TOKEN = r"[^\x00-/:-@\[-`{-\x7F]+"  # no ASCII white space, control character or punctuation
+STEMS = range(4, 8)  # lengths in characters; inflected words share their stem
 STRENGTHS = 4
 STRETCH = 32
 
 
 def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float = 14.0, most_words: int = 20_000) -> dict[str, int]:
-    """Words that mark toxic documents, with a strength from 1 to :data:`STRENGTHS`.
+    """Words and stems (``stem*``) that mark toxic documents, with a strength from 1 to :data:`STRENGTHS`.
 
     ``labelled`` has ``text`` (A-Z lower-cased) and the boolean ``toxic``.  Places of a
     word that have the same word before them may be copies, so a word's share of
@@ -44,8 +45,10 @@ def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float =
     places = pairs.groupBy(F.col("pair.tokens").alias("word"), F.xxhash64("pair.before").alias("before")).agg(
         F.count_if("toxic").alias("toxic"), F.count(F.lit(1)).alias("all")
     )
+    stems = [F.when(F.char_length("word") >= k, F.concat(F.left("word", F.lit(k)), F.lit("*"))) for k in STEMS]
     counts = (
         places.where("word is not null")
+        .select(F.explode(F.array_compact(F.array("word", *stems))).alias("word"), "toxic", "all")
         .groupBy("word")
         .agg(
             F.count_if(F.col("toxic") > 0).alias("bad"),
@@ -69,6 +72,23 @@ def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float =
     return {r["word"]: r["strength"] for r in rows}
 
 
+class Strengths(dict):
+    """The strength of every word asked for: that of its strongest mark, or 0.
+
+    Answers are kept for the next text; at ``limit`` words it starts afresh.
+    """
+
+    def __init__(self, marks: dict[str, int], limit: int = 1_000_000):
+        self.marks, self.limit = marks, limit
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        keys = [word, *(f"{word[:k]}*" for k in STEMS if k <= len(word))]
+        self[word] = strength = max(self.marks.get(key, 0) for key in keys)
+        return strength
+
+
 @dataclass(frozen=True)
 class Field:
     """Log potentials of being toxic: by mark strength, and of following a toxic token."""
@@ -156,10 +176,11 @@ def marked_stretches(labelled: DataFrame, marks: dict[str, int], most: int = 500
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strengths = Strengths(marks)
         for batch in batches:
             stretches, toxic = [], []
             for text, bad in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
-                classes = bytes(marks.get(w, 0) for w in re.findall(TOKEN, text))
+                classes = bytes(map(strengths.__getitem__, re.findall(TOKEN, text)))
                 parts = [classes[i : i + STRETCH].ljust(STRETCH, b"\0") for i in range(0, len(classes), STRETCH)]
                 stretches += parts
                 toxic += [bad] * len(parts)
@@ -169,17 +190,56 @@ def marked_stretches(labelled: DataFrame, marks: dict[str, int], most: int = 500
     return rows.groupBy("stretch", "toxic").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "stretch", "toxic").limit(most)
 
 
-def _unmarked_share(labelled: DataFrame, marks: dict[str, int]) -> float:
-    """The share of toxic documents among the labelled ones without a mark, with one clean document added."""
+def tagged(texts: DataFrame, marks: dict[str, int], field: Field) -> DataFrame:
+    """``texts`` with, in place of ``text``, ``length`` (tokens), ``expected`` (toxic ones) and ``marked``.
+
+    ``marked`` has start, end (in characters) and chance of every mark.
+    """
+    marked_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())]))
+    others = [c for c in texts.columns if c != "text"]
 
-    def unmarked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        strength_of = Strengths(marks)
         for batch in batches:
-            keep = [marks.keys().isdisjoint(re.findall(TOKEN, text)) for text in batch["text"].to_pylist()]
-            yield batch.select(["toxic"]).filter(pa.array(keep, pa.bool_()))
+            lengths, marked = [], []
+            for text in batch["text"].to_pylist():
+                strengths = [strength_of[w] for w in re.findall(TOKEN, text)]
+                places = [k for k, s in enumerate(strengths) if s]
+                found, at = [], []
+                if places:
+                    found = field.marginals(places, [strengths[k] for k in places], len(strengths))
+                    at = [m.span() for m in re.finditer(TOKEN, text)]
+                lengths.append(len(strengths))
+                marked.append([(*at[k], chance) for k, chance in zip(places, found, strict=True)])
+            expected = [sum(m[2] for m in ms) for ms in marked]
+            columns = [pa.array(lengths, pa.int64()), pa.array(expected, pa.float64()), pa.array(marked, marked_type)]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), *columns], [*others, "length", "expected", "marked"])
+
+    kinds = "".join(f"`{c}` {texts.schema[c].dataType.simpleString()}, " for c in others)
+    return texts.mapInArrow(
+        tag, f"{kinds}length bigint, expected double, marked array<struct<start: int, end: int, chance: double>>"
+    )
 
-    rows = labelled.select("toxic", "text").mapInArrow(unmarked, "toxic boolean")
-    bad, n = rows.agg(F.count_if("toxic"), F.count(F.lit(1))).first()
-    return bad / (n + 1)
+
+def fit_score(lengths: np.ndarray, expected: np.ndarray, toxic: np.ndarray, steps: int = 30) -> tuple[float, float, float]:
+    """Weights of a document's log odds of being toxic: see :func:`toxic_score`.
+
+    Newton's method on the likelihood, with a light prior.
+    """
+    x = np.stack([np.ones(len(toxic)), np.log1p(expected), np.log(expected / np.maximum(lengths, 1) + 1e-3)], axis=1)
+    weights = np.zeros(3)
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = x.T @ (toxic - chance) - 0.1 * weights
+        bend = (x * (chance * (1 - chance))[:, None]).T @ x + 0.1 * np.eye(3)
+        weights = weights + np.clip(np.linalg.solve(bend, slope), -2, 2)
+    return tuple(weights.tolist())
+
+
+def toxic_score(length: Column, expected: Column, weights: tuple[float, float, float]) -> Column:
+    """A document's chance of being toxic, from the toxic tokens to expect and their share of all."""
+    share = expected / F.greatest(length, F.lit(1))
+    return 1 / (1 + F.exp(-(weights[0] + weights[1] * F.log1p(expected) + weights[2] * F.log(share + 1e-3))))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, likely: float = 0.5, most_labelled: int = 20_000) -> DataFrame:
@@ -188,8 +248,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, likely: float = 0.5, most
     ``docs`` needs ``doc_id`` and ``text``, ``labels`` needs ``doc_id`` and
     ``toxic`` (0 or 1) for the documents to learn from; other columns are
     ignored.  At most ``most_labelled`` of them are learned from, chosen by a
-    hash of their ids.  A null text counts as empty.  A document without marks
-    gets the share of toxic ones among such labelled documents.
+    hash of their ids.  A null text counts as empty.  With no toxic document to
+    learn from, all scores are 0.
 
     Returns doc_id, score (0 to 1) and spans (start, end and chance of each mark
     that is toxic with at least ``likely``, in characters), one row per input row.
@@ -197,7 +257,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, likely: float = 0.5, most
     texts = docs.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
     known = labels.where("toxic is not null").groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
     sample = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled), "toxic-labels")
-    labelled = stored(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic"), "toxic-labelled")
+    found = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
+    labelled = stored(found.select("text", "toxic"), "toxic-labelled")
     marks = learn_marks(labelled)
     stretches = marked_stretches(labelled, marks).collect()
     field = Field((0.0,) * (STRENGTHS + 1), 0.0, 0.0)
@@ -206,25 +267,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, likely: float = 0.5, most
         tags = ((classes > 0) & np.array([r["toxic"] for r in stretches])[:, None]).astype(int)
         field = fit_field(classes, tags, np.array([float(r["n"]) for r in stretches]))
 
-    clean = 1 - _unmarked_share(labelled, marks)
-    spans_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("chance", pa.float64())]))
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, spans = [], []
-            for text in batch["text"].to_pylist():
-                strengths = [marks.get(w, 0) for w in re.findall(TOKEN, text)]
-                places = [k for k, s in enumerate(strengths) if s]
-                found, at = [], []
-                if places:
-                    found = field.marginals(places, [strengths[k] for k in places], len(strengths))
-                    at = [m.span() for m in re.finditer(TOKEN, text)]
-                scores.append(1 - clean * prod(1 - chance for chance in found))
-                spans.append([(*at[k], chance) for k, chance in zip(places, found, strict=True) if chance >= likely])
-            columns = [batch["doc_id"], pa.array(scores, pa.float64()), pa.array(spans, spans_type)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "spans"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(
-        scored, f"doc_id {kind}, score double, spans array<struct<start: int, end: int, chance: double>>"
-    )
+    known_rows = tagged(labelled, marks, field).select("length", "expected", F.col("toxic").cast("int")).collect()
+    lengths, expected, toxic = np.array(known_rows, float).reshape(-1, 3).T  # most_labelled rows at most
+    score = F.lit(0.0)
+    if toxic.any():
+        score = toxic_score(F.col("length"), F.col("expected"), fit_score(lengths, expected, toxic))
+    spans = F.filter("marked", lambda m: m["chance"] >= likely)
+    return tagged(texts, marks, field).select("doc_id", score.alias("score"), spans.alias("spans"))
