@@ -4,7 +4,8 @@ The pieces come from an existing vocabulary; their probabilities are learned fro
 the distinct words of the training documents.  A word's probability is the sum over every way
 to spell it with pieces, computed by a forward recursion in log space.  A word seen in
 training is also a piece of its own; the weight left to spelling is the share of
-training tokens that occur once, an estimate of how often a new word comes up.
+training tokens that occur once, an estimate of how often a new word comes up.  So is a
+word that the document already used: texts repeat their names and topics.
 
 Words are scored once each, not once per occurrence.  Documents are kept in blocks:
 a block lists its distinct words, and its documents are arrays of places in that list.
@@ -105,6 +106,16 @@ class Spelling:
         return out
 
 
+def times_before(values: np.ndarray) -> np.ndarray:
+    """How often each of ``values`` occurs before its place."""
+    order = np.argsort(values, kind="stable")
+    ordered, at = values[order], np.arange(len(values))
+    first = np.maximum.accumulate(np.where(np.diff(ordered, prepend=-1) != 0, at, 0))
+    out = np.empty(len(values), np.int64)
+    out[order] = at - first
+    return out
+
+
 def by_length(words: list[str]) -> list[np.ndarray]:
     """The places of ``words``, grouped by their length."""
     lengths = np.fromiter(map(len, words), np.int64, len(words))
@@ -213,12 +224,13 @@ def learn_spelling(words: DataFrame, model: str, steps: int = 1) -> Spelling:
     return spelling
 
 
-def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int = 1) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int = 1, inertia: float = 1000.0) -> DataFrame:
     """Log10 probability of every document under the subword model and under smoothed word counts.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Rows
     for which ``held_out`` is true are scored but not learned from.  A-Z are
     lower-cased; a text is its words and one end.  A null text has no words.
+    After n words of a text, its own word counts have weight n / (n + ``inertia``).
     With nothing to learn from, all pieces are equally likely.  ``model`` is the
     path of a sentencepiece file that every executor can read.
 
@@ -263,7 +275,12 @@ def score_documents(docs: DataFrame, held_out: Column, model: str, steps: int =
         for places in texts["places"]:
             at = np.frombuffer(places.as_py(), np.int32)
             n_known = int((counts[at] > 0).sum()) + end_known
-            found.append((len(at) + 1, n_known, total, bases[at].sum() + end_base, values[at].sum() + end_score))
+            # Kept apart from the word's own score, which can lie below the smallest float.
+            chances = inertia * 10 ** values[at] + times_before(at)
+            seen = np.log10(chances, where=chances > 0, out=np.full(len(at), -inf))
+            own = (np.maximum(values[at] + log10(inertia), seen) - np.log10(inertia + np.arange(len(at)))).sum()
+            end = end_score - log10(1 + len(at) / inertia)
+            found.append((len(at) + 1, n_known, total, bases[at].sum() + end_base, own + end))
         types = [pa.int64()] * 3 + [pa.float64()] * 2
         columns = [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)]
         return pa.table([texts["doc_id"], texts["held_out"], *columns], names)

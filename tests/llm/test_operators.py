@@ -263,6 +263,12 @@ def test_spelling_sums_over_all_segmentations():
     assert np.exp(spelling.totals(words)) == pytest.approx([total("▁" + w) for w in words])
 
 
+def test_times_before():
+    values = np.array([3, 1, 3, 3, 0, 1], np.int32)
+    assert lattice_lm.times_before(values).tolist() == [0, 0, 1, 2, 0, 1]
+    assert lattice_lm.times_before(values[:0]).tolist() == []
+
+
 def test_language_model_scores(docs, texts, empty):
     model = _tokenizer("piece_bpe_32k.model")
     rows = {r["doc_id"]: r for r in lattice_lm.score_documents(docs, F.col("doc_id") % 5 == 1, model).collect()}
@@ -319,6 +325,24 @@ def test_toxicity_on_held_out_documents(spark, empty):
     assert toxicity.score_toxicity(empty, known).count() == 0
 
 
+def test_toxicity_finds_inflected_words_and_forgives_single_ones(spark):
+    rng = random.Random(9)
+    ends = ["".join(rng.choices("aeiou", k=3)) for _ in range(60)]
+    rows, labels = [], []
+    for i in range(600):  # made up: "zorkl..." stands for insults, once in a while in clean texts too
+        words = [f"w{rng.randrange(400)}" for _ in range(100)]
+        for _ in range(5 if i % 5 == 0 else i % 7 == 0):
+            words.insert(rng.randrange(len(words)), "zorkl" + rng.choice(ends))
+        rows.append((i, " ".join(words), None, None, "x", i))
+        if i % 3:
+            labels.append((i, int(i % 5 == 0)))
+    known = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    got = toxicity.score_toxicity(spark.createDataFrame(rows, SCHEMA), known).where("score >= 0.3").collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(0, 600, 5))
+    nothing = toxicity.score_toxicity(spark.createDataFrame(rows[:5], SCHEMA), known.limit(0)).collect()
+    assert [r["score"] for r in nothing] == [0.0] * 5
+
+
 def test_field_marginals_match_enumeration():
     field = toxicity.Field((-2.0, 0.5, 1.0, 2.0, 3.0), -0.5, 0.7)
     strengths = [0, 0, 2, 0, 4, 1, 0, 0, 0]
