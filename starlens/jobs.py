@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.operators import approx, biases, model, partitioning, quality, ranking, segments, users
+from starlens.operators import approx, biases, core, model, partitioning, quality, ranking, segments, users
 from starlens.operators.normalize import join_user_means, normalized_ratings
 from starlens.plans import ingest, maintenance, reports
 from starlens.session import new_run_dir
@@ -227,3 +227,13 @@ def top_rated_products_by_user_segment(spark: SparkSession, tables_dir: str) ->
 def product_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly review count and mean normalized rating per product."""
     return segments.product_rating_trend(_reviews(spark, tables_dir))
+
+
+def id_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and product IDs that differ only in case or outer white space."""
+    return quality.id_spelling_variants(_reviews(spark, tables_dir))
+
+
+def core_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviews among users and products that have at least five there."""
+    return core.core_reviews(_reviews(spark, tables_dir), 5)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.normalize import normalized_ratings
@@ -104,6 +106,31 @@ def product_rating_profile(reviews: DataFrame, hot_fraction: float = DEFAULT_HOT
     )
 
 
+def id_spelling_variants(reviews: DataFrame) -> DataFrame:
+    """User and product IDs that differ only in the case of A-Z or in white space around them.
+
+    kind ('user' or 'product'), id (as written), n_reviews, and main_id: the ID with
+    the most reviews among its variants, the smallest in binary order if several have.
+    IDs without a variant are left out.  The reviews are counted in one pass.
+    """
+    ids = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"{k}_id").alias("id")) for k in ("user", "product")])
+    counts = reviews.select(F.explode(ids).alias("x")).groupBy("x.kind", "x.id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    trimmed = F.regexp_replace("id", r"^[\x09-\x0D\x20]+|[\x09-\x0D\x20]+\z", "")
+    spelling = F.translate(trimmed, ascii_uppercase, ascii_lowercase)
+    variants = Window.partitionBy("kind", spelling)
+    return (
+        counts.where("id is not null")
+        .withColumns(
+            {
+                "main_id": F.min(F.struct(-F.col("n_reviews"), "id")).over(variants)["id"],
+                "_variants": F.count(F.lit(1)).over(variants),
+            }
+        )
+        .where("_variants > 1")
+        .select("kind", "id", "n_reviews", "main_id")
+    )
+
+
 # Reference SQL (DuckDB) over a ``reviews`` view, used by the tests.
 REVIEW_QUALITY_SUMMARY_SQL = r"""
 WITH base AS (
@@ -140,3 +167,18 @@ SELECT product_id, COUNT(*) AS n_reviews, COUNT(DISTINCT user_id) AS n_users, AV
        AVG(norm_rating) AS avg_norm_rating, MAX(norm_rating) AS max_norm_rating, MIN(norm_rating) AS min_norm_rating
 FROM normalized GROUP BY product_id
 """
+
+ID_SPELLING_VARIANTS_SQL = """
+WITH ids AS (
+  SELECT 'user' AS kind, user_id AS id, COUNT(*) AS n_reviews FROM reviews GROUP BY user_id
+  UNION ALL SELECT 'product', product_id, COUNT(*) FROM reviews GROUP BY product_id
+),
+spelled AS (
+  SELECT *, translate(trim(id, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' '),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS spelling
+  FROM ids
+)
+SELECT kind, id, n_reviews,
+       first_value(id) OVER (PARTITION BY kind, spelling ORDER BY n_reviews DESC, id) AS main_id
+FROM spelled QUALIFY COUNT(*) OVER (PARTITION BY kind, spelling) > 1
+"""
