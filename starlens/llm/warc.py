@@ -54,14 +54,16 @@ def _headers(row: dict, date: str) -> bytes:
 
 
 def responses(pages: DataFrame, least_bytes: int) -> DataFrame:
-    """(page_id, refers_to) of the pages that repeat a payload of at least ``least_bytes``.
+    """(page_id, key, refers_to) of the pages that repeat a payload of at least ``least_bytes``.
 
-    They refer to the page with the largest id among those with equal payloads.
+    They refer to the page with the largest id among those with equal payloads;
+    ``key`` is the payload's SHA-256.
     """
-    key = F.when(F.octet_length("payload") >= least_bytes, F.sha2("payload", 256))
-    long = stored(pages.select("page_id", key.alias("key")).where("key is not null"), "payload-keys")
+    long = stored(
+        pages.where(F.octet_length("payload") >= least_bytes).select("page_id", F.sha2("payload", 256).alias("key")), "payload-keys"
+    )
     latest = with_groups(long, "key", refers_to=F.max("page_id")).where("refers_to > page_id")
-    return stored(latest.select("page_id", "refers_to").distinct(), "revisits")
+    return stored(latest.select("page_id", "key", "refers_to").distinct(), "revisits")
 
 
 def write_warc(
@@ -107,9 +109,11 @@ def write_warc(
         F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload")
     )
     known = responses(payloads, least_bytes).withColumnRenamed("page_id", "_page")
+    # By payload too: rows that share an id can differ in it.
+    repeats = (F.col("page_id") == F.col("_page")) & (F.sha2("payload", 256) == F.col("key"))
     size = F.octet_length("payload")
     n_chunks = F.when(F.col("refers_to").isNull(), F.ceil(size / chunk_bytes)).otherwise(0)
-    rows = payloads.join(known, F.col("page_id") == F.col("_page"), "left").select(
+    rows = payloads.join(known, repeats, "left").select(
         "page_id", "url", "refers_to", "payload", size.cast("long").alias("payload_bytes"), F.sha1("payload").alias("digest"),
         F.greatest(n_chunks, F.lit(1)).alias("_n"),
     )

@@ -305,6 +305,12 @@ def test_warc_round_trip(spark):
     assert warc.read_warc(warc.write_warc(table.limit(0))).count() == 0
 
 
+def test_warc_keeps_both_payloads_of_a_repeated_page(spark):
+    rows = [(1, None, "a" * 2000), (1, None, "b" * 2000), (2, None, "a" * 2000)]
+    chunks = warc.read_warc(warc.write_warc(spark.createDataFrame(rows, "page_id bigint, url string, html string"))).collect()
+    assert sorted((c["page_id"], c["refers_to"] or 0, bytes(c["data"][:1])) for c in chunks) == [(1, 0, b"b"), (1, 2, b""), (2, 0, b"a")]
+
+
 def test_toxicity_on_held_out_documents(spark, empty):
     rng = random.Random(8)
     vocabulary = [f"w{k}" for k in range(400)]
