@@ -85,16 +85,22 @@ def join_user_means(reviews: DataFrame, hot_fraction: float = DEFAULT_HOT_FRACTI
 
     This keeps the multiplicity of joining the review table to its own
     per-review profile rows: a (user, product) pair reviewed m times yields
-    m x m rows.  Instead of a self-join, each review row is repeated m times,
-    where m comes from a partially aggregated pair count joined back with a
-    skew-balanced join.
+    m x m rows.  Instead of a self-join, each review row is repeated m times.
+    The reviews are counted once per pair; the authors' totals are attached to
+    those fewer rows, and the reviews join the result once.
 
     Columns: user_id, product_id, rating, ts, avg_rating.
     """
-    with_user = with_user_totals(reviews, hot_fraction)
-    pair_aggs = {"pair_reviews": F.count(F.lit(1))}
-    with_pair = with_group_aggregates(with_user, ["user_id", "product_id"], pair_aggs, hot_fraction)
-    repeated = with_pair.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("pair_reviews").cast("int"))))
+    checked = require_not_null(reviews, KEY_COLUMNS)
+    pair = ["user_id", "product_id"]
+    pairs = checked.groupBy(*pair).agg(F.count(F.lit(1)).alias("pair_reviews"), F.sum("rating").alias("pair_sum"))
+    totals = {"n_reviews": F.sum("pair_reviews"), "rating_sum": F.sum("pair_sum")}
+    joined = checked.join(with_group_aggregates(pairs, ["user_id"], totals, hot_fraction), pair)
+    # In two steps, so that no row holds an array as long as its pair is frequent.
+    left = F.col("pair_reviews") - F.col("_from")
+    repeated = joined.withColumn(
+        "_from", F.explode(F.sequence(F.lit(0), F.col("pair_reviews") - 1, F.lit(1000)))
+    ).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(F.lit(1000), left))))
     return repeated.select(
         "user_id",
         "product_id",

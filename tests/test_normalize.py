@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starlens.operators import normalize, ranking, users
 from starlens.operators.partitioning import partition_reviews
+from starlens.sources.tables import read_reviews
 from tests.helpers import bag, csv_reviews, reviews_df
 
 BASIC = """
@@ -206,3 +207,15 @@ def test_input_order_changes_nothing(spark):
     forward = ranking.top_rated_products(reviews_df(spark, rows), 10).collect()
     backward = ranking.top_rated_products(reviews_df(spark, list(reversed(rows))).repartition(7), 10).collect()
     assert forward == backward
+
+
+def test_join_user_means_reads_the_reviews_few_times(spark, data_dir):
+    joined = normalize.join_user_means(read_reviews(spark, f"{data_dir}/sf0.001"))
+    joined.collect()
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[0].count("FileScan") <= 4
+
+
+def test_join_user_means_repeats_a_very_frequent_pair(spark):
+    rows = [("P1", "U1", float(k % 5 + 1), k) for k in range(1100)]
+    assert normalize.join_user_means(reviews_df(spark, rows)).count() == 1100 * 1100
