@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.chunk_dedup import exact_duplicates
+from starlens.llm.hard_negatives import mine_hard_negatives
 from starlens.llm.lattice_lm import score_documents
+from starlens.llm.lsh_forest import near_duplicates
 from starlens.llm.packing import pack_documents
 from starlens.llm.quality_rules import apply_quality_rules
 from starlens.llm.repeats import remove_repeats
 from starlens.llm.simhash import simhash_groups
 from starlens.llm.source_mix import mix_sources
 from starlens.llm.token_files import read_token_files, write_token_files
+from starlens.llm.token_alignment import align_tokenizers
 from starlens.llm.toxicity import score_toxicity
 from starlens.llm.warc import read_warc, write_warc
 from starlens.sources.tables import read_table
@@ -92,3 +95,33 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of equal texts and the document of each that stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, over components in steps of 1/256.
+
+    A seventh of the vectors get the next label, so that some near neighbours
+    are of another label.  Vectors with a null or non-finite component take no part.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return mine_hard_negatives(
+        vectors.where(finite).select(
+            "vec_id",
+            shifted.alias("label"),
+            F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("components"),
+            (F.col("vec_id") % 100 == 0).alias("is_anchor"),
+        )
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return align_tokenizers(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
