@@ -52,11 +52,12 @@ def repeated_window_words(tokens: Column, width: int = 3) -> Column:
     )
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """doc_id and the counts that the rules are made of (all long); a null text has no words."""
+def measured(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id, the counts that the rules are made of (all long) and ``more``; a null text has no words."""
     text = F.coalesce("text", F.lit(""))
+    kept = [F.col("doc_id"), *more]
     split = docs.select(
-        "doc_id",
+        F.struct(*kept).alias("kept"),
         text.alias("text"),
         words(text).alias("tokens"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
@@ -70,7 +71,7 @@ def measured(docs: DataFrame) -> DataFrame:
         "n_capitals": F.regexp_count("text", F.lit("[A-Z]")),
         "n_distinct_words": F.size(F.array_distinct("tokens")),
     }
-    return split.select("doc_id", *[counts[c].cast("long").alias(c) for c in COUNTS])
+    return split.select("kept.*", *[counts[c].cast("long").alias(c) for c in COUNTS])
 
 
 def base_failed() -> Column:
@@ -219,6 +220,13 @@ def rejecting_rule(rules: list[Rule]) -> Column:
     return out
 
 
+def _rejected_by(counts: DataFrame, labels: DataFrame, learning: dict[str, float]) -> Column:
+    """The learned rule that rejects a row of ``counts``, null for kept and base-failed ones."""
+    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = counts.where(~base_failed()).join(marks, "doc_id").withColumn("bad", F.col("quality") == 0)
+    return F.when(~base_failed(), rejecting_rule(learn_rules(labelled, **learning)))
+
+
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, **learning: float) -> DataFrame:
     """Measure every document, learn the rules from ``labels`` and give each document's verdict.
 
@@ -230,9 +238,18 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, **learning: float) -
     rejected_by (the rule's text, null for kept and base-failed documents).
     """
     counts = stored(measured(docs), "measured")
-    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = counts.where(~base_failed()).join(marks, "doc_id").withColumn("bad", F.col("quality") == 0)
-    rejected = F.when(~base_failed(), rejecting_rule(learn_rules(labelled, **learning)))
+    rejected = _rejected_by(counts, labels, learning)
     return counts.select(
         "*", base_failed().alias("base_failed"), (~base_failed() & rejected.isNull()).alias("kept"), rejected.alias("rejected_by")
     )
+
+
+def keep_good_documents(docs: DataFrame, labels: DataFrame, **learning: float) -> DataFrame:
+    """The rows of ``docs`` that :func:`apply_quality_rules` keeps, with all their columns.
+
+    The counts are stored beside the rows, so every row is judged where it is read
+    and no text is shuffled.
+    """
+    counts = stored(measured(docs, F.struct(*[docs[c] for c in docs.columns]).alias("document")), "measured")
+    rejected = _rejected_by(counts.drop("document"), labels, learning)
+    return counts.where(~base_failed() & rejected.isNull()).select("document.*")

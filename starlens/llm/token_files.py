@@ -114,15 +114,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = piece_ids(tokenizer).encode, TaskContext.get().partitionId()
+        encode, part = piece_ids(tokenizer).encode_all, TaskContext.get().partitionId()
         store, root = FileSystem.from_uri(target)
         store.create_dir(root, recursive=True)
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.ids"
         with store.open_output_stream(path) as sink:
             writer = TokenWriter(sink)
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                    writer.add(doc_id, encode(text.as_py()) + end)
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
+                    writer.add(doc_id, ids + end)
             writer.close()
         name = f"{target}/{path.rpartition('/')[2]}"
         row = {"part": part, "path": name, "n_docs": len(writer.lengths), "n_tokens": sum(writer.lengths)}

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -11,6 +14,7 @@ from tokenizers import Tokenizer
 # Unicode's White_Space characters.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+BARE_PIECE = re.compile(f"[^{SPACE}]+")
 
 
 class PieceIds(dict):
@@ -36,8 +40,33 @@ class PieceIds(dict):
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
+    @cached_property
+    def pattern(self) -> re.Pattern:
+        """What cuts texts into pieces: without their white space if the tokenizer drops it anyway."""
+        plain, spaced = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", " \t\n a "))
+        return BARE_PIECE if plain == spaced else PIECE
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of every text; all new pieces of up to 256 texts are encoded in one call."""
+        for at in range(0, len(texts), 256):
+            cut = [self.pattern.findall(t) for t in texts[at : at + 256]]
+            if len(self) >= self.limit:
+                self.clear()
+            new = list(set(chain.from_iterable(cut)).difference(self))
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            end = 0
+            for piece, found in zip(new, ids, strict=True):
+                start, end = end, end + 4 * len(found)
+                self[piece] = flat[start:end]
+            yield from (b"".join(map(self.__getitem__, pieces)) for pieces in cut)
+            for piece in new:
+                if len(piece) > 100:
+                    del self[piece]
+
 
 @lru_cache(maxsize=1)
 def piece_ids(path: str) -> PieceIds:
     """One :class:`PieceIds` for each Python worker, so that later tasks find its pieces."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return PieceIds(path)
