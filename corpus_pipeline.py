@@ -2,8 +2,9 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, tables_dir)`` with the
 columns of the documents table in ``docs`` and returns what it keeps with the same
-columns; the last returns packed pieces.  A ``doc_id`` names one document: rows that
-share it, or that all lack one, share a stage's decision.
+columns; the last returns packed pieces.  Quality rules judge every row by itself.  The
+stages after them decide by ``doc_id``: rows that share one share a decision, and rows
+without one stay as they are.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.llm import quality_rules
 from starlens.llm.chunk_dedup import exact_duplicates
 from starlens.llm.common import stored
 from starlens.llm.packing import pack_documents
-from starlens.llm.quality_rules import apply_quality_rules
 from starlens.llm.queries import tokenizer_path
 from starlens.llm.simhash import simhash_groups
 from starlens.llm.source_mix import mix_sources
@@ -24,17 +25,22 @@ from starlens.sources.tables import read_table
 
 
 def _chosen(docs: DataFrame, copies: DataFrame) -> DataFrame:
-    """``docs`` with each row repeated as often as ``copies`` (doc_id, copies) says; not at all where it is 0."""
-    wanted = copies.groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    # Stored, so that its real size decides between a broadcast and a shuffle.
-    found = docs.join(stored(wanted, "chosen"), docs["doc_id"].eqNullSafe(F.col("_id")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    """``docs`` with each row repeated as often as ``copies`` (doc_id, copies) says; not at all where it is 0.
+
+    The decisions grow with the corpus and can't be broadcast, so rows and decisions
+    are brought together by sorting, at any size: each text is shuffled once.
+    """
+    wanted = copies.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0 and doc_id is not null")
+    # Packed, so that no column of the documents can clash with those of the decisions.
+    rows = docs.select(F.col("doc_id"), F.struct(*[docs[c] for c in docs.columns]).alias("document"))
+    found = rows.where("doc_id is not null").join(stored(wanted, "chosen").hint("merge"), "doc_id")
+    repeated = found.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document"))
+    return repeated.unionByName(rows.where("doc_id is null").select("document")).select("document.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the learned quality rules reject."""
-    verdicts = apply_quality_rules(docs, read_table(spark, tables_dir, "labels"))
-    return _chosen(docs, verdicts.select("doc_id", F.col("kept").cast("int").alias("copies")))
+    return quality_rules.keep_good_documents(docs, read_table(spark, tables_dir, "labels"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
