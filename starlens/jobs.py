@@ -10,9 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.operators import approx, biases, core, model, partitioning, quality, ranking, segments, users
+from starlens.operators import (
+    approx,
+    biases,
+    bursts,
+    core,
+    history,
+    model,
+    month_sketches,
+    partitioning,
+    quality,
+    ranking,
+    segments,
+    similar,
+    taste,
+    users,
+)
 from starlens.operators.normalize import join_user_means, normalized_ratings
-from starlens.plans import ingest, maintenance, reports
+from starlens.plans import figures, ingest, maintenance, reports
 from starlens.session import new_run_dir
 from starlens.sources.tables import read_reviews, read_table
 
@@ -186,7 +201,10 @@ def user_product_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rating_factor_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on pre-2018 reviews, save the model, return the 2018 predictions."""
     path = f"{new_run_dir(spark, 'rating-model')}/model"
-    return model.rating_factor_model(_reviews(spark, tables_dir), path).predictions
+    run = model.rating_factor_model(_reviews(spark, tables_dir), path)
+    errors = {"test_rmse": run.rmse, "baseline_rmse": run.baseline_rmse}
+    figures.add_run_figures(spark, figures.figures_table(spark), "rating_factor_model", n_test=run.n_test, **errors)
+    return run.predictions
 
 
 def recommend_products_for_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -194,6 +212,36 @@ def recommend_products_for_users(spark: SparkSession, tables_dir: str) -> DataFr
     return model.recommend_products_for_users(_reviews(spark, tables_dir), 10)
 
 
+def recommend_products_for_users_personalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member's 10 best products under a latent-factor model of tastes."""
+    run = taste.recommend_by_taste(read_table(spark, tables_dir, "member_reviews"), 10)
+    shares = {"hit_share": run.hit_share, "popular_hit_share": run.popular_hit_share}
+    figures.add_run_figures(spark, figures.figures_table(spark), "recommend_products_for_users_personalized", **shares)
+    return run.products
+
+
+def similar_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the 10 products that the same reviewers rate most alike."""
+    return similar.similar_products(_reviews(spark, tables_dir), 10)
+
+
+def review_features_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with what was known about its author and product before it."""
+    return history.review_features_as_of(_reviews(spark, tables_dir))
+
+
+def product_review_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of at least 5 reviews of a product with at most a day between neighbours."""
+    return bursts.product_review_bursts(_reviews(spark, tables_dir))
+
+
+def reviewers_by_month_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store a reviewer sketch per month; estimate the reviewers of every span of months from them."""
+    path = f"{new_run_dir(spark, 'reviewer-sketches')}/months"
+    month_sketches.reviewer_sketches(_reviews(spark, tables_dir)).write.parquet(path)
+    return month_sketches.reviewers_by_month_span(spark.read.parquet(path))
+
+
 def user_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review table projected to user_id, rating, product_id."""
     return users.user_ratings(_reviews(spark, tables_dir))
