@@ -27,7 +27,7 @@ STRENGTHS = 4
 STRETCH = 32
 
 
-def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float = 14.0, most_words: int = 20_000) -> dict[str, int]:
+def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float = 14.0) -> dict[str, int]:
     """Words and stems (``stem*``) that mark toxic documents, with a strength from 1 to :data:`STRENGTHS`.
 
     ``labelled`` has ``text`` (A-Z lower-cased) and the boolean ``toxic``.  Places of a
@@ -35,8 +35,8 @@ def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float =
     toxic places is taken both with and without them, and the lower one counts.
     It is ``least_share`` at least for a mark, and the distinct places stand out
     from the overall share by ``evidence`` (a log likelihood ratio, high enough for
-    a million words to be tried).  The ``most_words`` with most evidence are
-    kept; that bounds the model's size.
+    a million words to be tried).  All words that qualify are kept; there are no
+    more than the labelled documents hold.
     """
     tokens = F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))
     pairs = labelled.select("toxic", tokens.alias("tokens")).select(
@@ -65,9 +65,7 @@ def learn_marks(labelled: DataFrame, least_share: float = 0.3, evidence: float =
         counts.where(F.col("bad") > 0)
         .select("word", F.ceil(F.least(share, "with_copies") * STRENGTHS).cast("int").alias("strength"), F.least(share, "with_copies").alias("share"), ratio.alias("ratio"))
         .where((F.col("share") >= max(least_share, overall)) & (F.col("ratio") >= evidence))
-        .orderBy(F.desc("ratio"), "word")
-        .limit(most_words)
-        .collect()
+        .collect()  # words of the bounded number of documents learned from
     )
     return {r["word"]: r["strength"] for r in rows}
 
@@ -168,12 +166,8 @@ def fit_field(stretches: np.ndarray, tags: np.ndarray, weights: np.ndarray, step
     return Field(tuple(theta[:-2].tolist()), float(theta[-2]), float(theta[-1]))
 
 
-def marked_stretches(labelled: DataFrame, marks: dict[str, int], most: int = 5000) -> DataFrame:
-    """How often each stretch of mark strengths occurs in clean and in toxic documents.
-
-    The ``most`` frequent are kept: a bounded sample of the labelled tokens to
-    fit the field on.
-    """
+def marked_stretches(labelled: DataFrame, marks: dict[str, int]) -> DataFrame:
+    """How often each stretch of mark strengths occurs in clean and in toxic documents."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strengths = Strengths(marks)
@@ -187,7 +181,7 @@ def marked_stretches(labelled: DataFrame, marks: dict[str, int], most: int = 500
             yield pa.RecordBatch.from_arrays([pa.array(stretches, pa.binary()), pa.array(toxic, pa.bool_())], ["stretch", "toxic"])
 
     rows = labelled.select("text", "toxic").mapInArrow(cut, "stretch binary, toxic boolean")
-    return rows.groupBy("stretch", "toxic").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "stretch", "toxic").limit(most)
+    return rows.groupBy("stretch", "toxic").agg(F.count(F.lit(1)).alias("n"))
 
 
 def tagged(texts: DataFrame, marks: dict[str, int], field: Field) -> DataFrame:
@@ -260,7 +254,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, likely: float = 0.5, most
     found = texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic"))
     labelled = stored(found.select("text", "toxic"), "toxic-labelled")
     marks = learn_marks(labelled)
-    stretches = marked_stretches(labelled, marks).collect()
+    # Sorted, so that sums run in the same order each time.
+    stretches = sorted(marked_stretches(labelled, marks).collect())
     field = Field((0.0,) * (STRENGTHS + 1), 0.0, 0.0)
     if stretches:
         classes = np.stack([np.frombuffer(r["stretch"], np.uint8) for r in stretches]).astype(int)
