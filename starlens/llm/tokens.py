@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 BARE_PIECE = re.compile(f"[^{SPACE}]+")
+# A comma or full stop between a plain letter or digit and a space.
+STOP = re.compile("([.,])(?<=[a-z0-9].)(?= )")
 
 
 class PieceIds(dict):
@@ -41,15 +43,25 @@ class PieceIds(dict):
         return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
     @cached_property
-    def pattern(self) -> re.Pattern:
-        """What cuts texts into pieces: without their white space if the tokenizer drops it anyway."""
-        plain, spaced = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", " \t\n a "))
-        return BARE_PIECE if plain == spaced else PIECE
+    def plain_words(self) -> bool:
+        """Whether the tokenizer drops white space and case, and parts words from their punctuation.
+
+        White space, case and a final comma or full stop then needn't make a piece of its own.
+        """
+        plain, other = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a . 1 , b", " \tA. 1,\n b "))
+        return plain == other
+
+    def pieces(self, text: str) -> list[str]:
+        """The pieces of a text, with as few different ones as the tokenizer allows."""
+        if not self.plain_words:
+            return PIECE.findall(text)
+        lowered = text.lower() if text.isascii() else text.encode().lower().decode()  # A-Z only
+        return BARE_PIECE.findall(STOP.sub(r" \1", lowered))
 
     def encode_all(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of every text; all new pieces of up to 256 texts are encoded in one call."""
         for at in range(0, len(texts), 256):
-            cut = [self.pattern.findall(t) for t in texts[at : at + 256]]
+            cut = [self.pieces(t) for t in texts[at : at + 256]]
             if len(self) >= self.limit:
                 self.clear()
             new = list(set(chain.from_iterable(cut)).difference(self))
