@@ -26,6 +26,10 @@ from starlens.llm.tokens import piece_ids
 from starlens.session import new_run_dir
 
 
+# Words whose ids a Python worker remembers, in about 300 MB.
+KNOWN_WORDS = 2_000_000
+
+
 def _table(**columns: list) -> bytes:
     table = pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
     sink = pa.BufferOutputStream()
@@ -114,7 +118,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = piece_ids(tokenizer).encode_all, TaskContext.get().partitionId()
+        encode, part = piece_ids(tokenizer, KNOWN_WORDS).encode_all, TaskContext.get().partitionId()
         store, root = FileSystem.from_uri(target)
         store.create_dir(root, recursive=True)
         path = f"{root}/part-{part:06d}-{uuid.uuid4().hex}.ids"

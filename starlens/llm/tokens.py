@@ -6,7 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -64,7 +64,7 @@ class PieceIds(dict):
             cut = [self.pieces(t) for t in texts[at : at + 256]]
             if len(self) >= self.limit:
                 self.clear()
-            new = list(set(chain.from_iterable(cut)).difference(self))
+            new = list(set(filterfalse(self.__contains__, chain.from_iterable(cut))))
             ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             flat = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
             end = 0
@@ -78,7 +78,7 @@ class PieceIds(dict):
 
 
 @lru_cache(maxsize=1)
-def piece_ids(path: str) -> PieceIds:
+def piece_ids(path: str, limit: int = 1_000_000) -> PieceIds:
     """One :class:`PieceIds` for each Python worker, so that later tasks find its pieces."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-    return PieceIds(path)
+    return PieceIds(path, limit)
