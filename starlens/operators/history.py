@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.guards import require_not_null
@@ -21,7 +21,7 @@ def _totals_before(reviews: DataFrame, key: str) -> DataFrame:
     moments = at.withColumn("_day", F.floor(F.col("ts") / DAY))
     days = moments.groupBy(key, "_day").agg(F.sum("_n").alias("_day_n"), F.sum("_s").alias("_day_s"))
 
-    def before(column: str, order: str, *within: str) -> F.Column:
+    def before(column: str, order: str, *within: str) -> Column:
         earlier = Window.partitionBy(key, *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
