@@ -13,7 +13,7 @@ update is a new committed version and a re-run is idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.skew import skew_split_anti_join
@@ -22,6 +22,7 @@ from starlens.sources import snapshots
 
 MERGE_KEY = ("user_id", "product_id", "ts")
 PAYLOAD = ("product_id", "user_id", "rating", "ts")
+_STORED = "product_id string, user_id string, rating double, ts bigint, event_id bigint, arrived timestamp"
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
@@ -35,9 +36,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def _merged(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """``stored`` (reviews with event_id and arrived, null for rows no message made) after ``events``."""
-    made = stored.where("event_id is not null").select("event_id", *PAYLOAD, "arrived")
-    keyed = distinct_events(events.select(*made.columns).unionByName(made)).where(F.col("ts").isNotNull())
+    """``stored`` (reviews with event_id and arrived, null for rows no message made) after ``events``, one row per id."""
+    made = stored.where("event_id is not null")
+    keyed = events.unionByName(made).where(F.col("ts").isNotNull())
     winners = keyed.groupBy(*MERGE_KEY).agg(F.max(F.struct("arrived", "event_id", "rating")).alias("_w"))
     winning_rows = winners.select(
         "product_id", "user_id", F.col("_w.rating").alias("rating"), "ts",
@@ -62,29 +63,69 @@ def merge_events_into_reviews(reviews: DataFrame, events: DataFrame) -> DataFram
     The anti join that drops replaced rows is skew-split, so a review copied
     a huge number of times never lands in one task.
     """
-    return _merged(_unmerged(reviews), events).drop("arrived")
+    return _merged(_unmerged(reviews), distinct_events(events)).drop("arrived")
+
+
+def _span() -> Column:
+    """The 30-day span of ``ts`` that a review is stored under; null without a ``ts``.
+
+    All times before 1970 share one span and so do all after 2101, so stray
+    timestamps can't make ever more folders.
+    """
+    span = F.floor(F.col("ts") / F.lit(30 * 86400))
+    return F.when(F.col("ts").isNotNull(), F.greatest(F.lit(-1), F.least(F.lit(1600), span)))
+
+
+def _committed(spark: SparkSession, *roots: str) -> list[int]:
+    """The versions that every one of ``roots`` has committed."""
+    return sorted(set.intersection(*[set(snapshots.committed_versions(spark, root)) for root in roots]))
+
+
+def _add_version(rows: DataFrame, ids: DataFrame, table_root: str) -> None:
+    """Write ``rows`` by span and then the message ``ids`` they include; both together are a version."""
+    roots = (table_root, f"{table_root}/applied")
+    version = max(snapshots.next_version(rows.sparkSession, root) for root in roots)
+    # Few files for each span, and several tasks for a large one.
+    spread = rows.withColumn("span", _span()).hint("rebalance", F.col("span"))
+    spread.write.mode("error").partitionBy("span").parquet(snapshots.version_path(roots[0], version))
+    ids.write.mode("error").parquet(snapshots.version_path(roots[1], version))
+
+
+def _read_spans(spark: SparkSession, table_root: str, spans: set[str] | None = None) -> DataFrame:
+    """The stored reviews of the named ``spans`` (all by default), each from the newest version that has it."""
+    newest = snapshots.newest_parts(spark, table_root, _committed(spark, table_root, f"{table_root}/applied"))
+    paths = [path for name, path in newest.items() if spans is None or name in spans]
+    return spark.read.schema(_STORED).parquet(*paths) if paths else spark.createDataFrame([], _STORED)
+
+
+def read_review_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """product_id, user_id, rating, ts, event_id: the current rows of a stored review table."""
+    return _read_spans(spark, table_root).drop("arrived")
 
 
 def merge_events_into_table(spark: SparkSession, table_root: str, events: DataFrame) -> DataFrame:
-    """Upsert ``events`` into the review snapshot table at ``table_root``.
+    """Upsert ``events`` into the stored review table at ``table_root``.
 
-    The merged table is written as the next committed version.  Its rows keep
-    their message's id and arrival, and ``<table_root>/applied`` lists all ids
-    merged so far: a message delivered again in a later batch changes nothing,
-    and merging the same events again writes an identical version.
+    Reviews are stored by 30-day span of their ``ts``.  A merge can only change
+    rows with the ``ts`` of a new message, so it reads and rewrites the spans of
+    those and leaves all others as they are.  Each version also lists the ids it
+    merged: a message delivered again in a later batch changes nothing.  An
+    interrupted merge leaves an uncommitted version, which readers skip.
     """
-    applied = spark.read.schema("event_id bigint").parquet(f"{table_root}/applied")
-    fresh = events.join(applied, "event_id", "left_anti")
-    snapshots.write_next(_merged(snapshots.read_latest(spark, table_root), fresh), table_root)
-    # After the version: if this write is lost, the next merge repeats the same events.
-    events.select("event_id").distinct().write.mode("append").parquet(f"{table_root}/applied")
-    return snapshots.read_latest(spark, table_root).drop("arrived")
+    applied_root = f"{table_root}/applied"
+    versions = _committed(spark, table_root, applied_root)
+    applied = spark.read.schema("event_id bigint").parquet(*[snapshots.version_path(applied_root, v) for v in versions])
+    # Matched against the batch's ids first, so the id history is scanned but not shuffled.
+    already = applied.join(events.select("event_id"), "event_id", "left_semi")
+    fresh = distinct_events(events.join(already, "event_id", "left_anti")).checkpoint(eager=True)
+    touched = {f"span={row[0]}" for row in fresh.where("ts is not null").select(_span()).distinct().collect()}
+    _add_version(_merged(_read_spans(spark, table_root, touched), fresh), fresh.select("event_id"), table_root)
+    return read_review_table(spark, table_root)
 
 
 def create_review_table(reviews: DataFrame, table_root: str) -> None:
-    """Store ``reviews`` as version 1 of a review snapshot table."""
-    reviews.sparkSession.createDataFrame([], "event_id bigint").write.parquet(f"{table_root}/applied")
-    snapshots.write_next(_unmerged(reviews), table_root)
+    """Store ``reviews`` as version 1 of a review table."""
+    _add_version(_unmerged(reviews), reviews.sparkSession.createDataFrame([], "event_id bigint"), table_root)
 
 
 class UserStatsStore:
@@ -103,9 +144,7 @@ class UserStatsStore:
         self.applied_root = f"{self.root}/applied"
 
     def version(self) -> int | None:
-        stats = set(snapshots.committed_versions(self.spark, self.stats_root))
-        applied = set(snapshots.committed_versions(self.spark, self.applied_root))
-        both = sorted(stats & applied)
+        both = _committed(self.spark, self.stats_root, self.applied_root)
         return both[-1] if both else None
 
     def initialize(self, reviews: DataFrame) -> None:

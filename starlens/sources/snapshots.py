@@ -58,6 +58,26 @@ def read_latest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(version_path(root, version))
 
 
+def newest_parts(spark: SparkSession, root: str, versions: list[int]) -> dict[str, str]:
+    """Each partition folder's name (``column=value``) with its path in the newest of ``versions`` that has it.
+
+    For tables whose versions hold only the partitions they changed.
+    """
+    newest = {}
+    for version in sorted(versions):
+        fs, folder = _fs(spark, version_path(root, version))
+        for status in fs.listStatus(folder):
+            if status.isDirectory():
+                newest[status.getPath().getName()] = status.getPath().toString()
+    return newest
+
+
+def remove_version(spark: SparkSession, root: str, version: int) -> None:
+    """Delete a version; only for versions that the caller wrote itself and nobody reads any more."""
+    fs, folder = _fs(spark, version_path(root, version))
+    fs.delete(folder, True)
+
+
 def write_next(df: DataFrame, root: str) -> int:
     """Write ``df`` as the next version of the table at ``root``; return its number.
 

@@ -223,9 +223,10 @@ def stream_hourly_review_counts(
 
     Open hours are carried on as one row per hour and user in ``<out_path>/open``,
     a version for each batch; a batch replayed after a failure starts from
-    the version before it.
+    the version before it.  Versions of this run that no replay needs are deleted.
     """
     open_root = f"{out_path}/open"
+    written: list[int] = []
 
     def count_hours(spark: SparkSession, batch_id: int) -> None:
         rows = _hourly_rows(spark.read.schema(EVENT_SCHEMA).parquet(f"{table_path}/batch_id={batch_id}"))
@@ -243,6 +244,9 @@ def stream_hourly_review_counts(
         final = F.coalesce(_deadline(F.col("window_start")) < latest, F.lit(False))
         _per_hour(users.where(final)).write.mode("overwrite").parquet(f"{out_path}/hours/batch_id={batch_id}")
         users.where(~final).write.mode("overwrite").parquet(snapshots.version_path(open_root, batch_id + 1))
+        written.append(batch_id + 1)
+        while written[0] < batch_id:
+            snapshots.remove_version(spark, open_root, written.pop(0))
 
     return land_review_events(stream, table_path, checkpoint, after_batch=count_hours, trigger=trigger)
 

@@ -52,6 +52,32 @@ def test_later_batches_keep_earlier_messages(spark, scratch):
     )
 
 
+def test_merge_rewrites_only_the_spans_of_new_messages(spark, scratch):
+    month = 30 * 86400
+    far = [-(2**63), -5, 2**62, 2**63 - 1]
+    # Made-up reviews over several months, with odd timestamps and one without any.
+    rows = [("P%d" % k, "U1", 3.0, k * month) for k in range(6)] + [("P9", "U9", 1.0, ts) for ts in (*far, None)]
+    root = f"{scratch}/reviews"
+    maintenance.create_review_table(reviews_df(spark, rows), root)
+    batch = [(1, "P2", "U1", 5.0, 2 * month, _t(1)), (2, "P9", "U9", 4.0, far[0], _t(2)), (3, "P0", "U0", 4.0, None, _t(3))]
+    merged = maintenance.merge_events_into_table(spark, root, spark.createDataFrame(batch, EVENT_DDL))
+    kept = [(*r, None) for r in rows if r[3] not in (2 * month, far[0])]
+    assert bag(merged.collect()) == bag([*kept, ("P2", "U1", 5.0, 2 * month, 1), ("P9", "U9", 4.0, far[0], 2)])
+    assert set(snapshots.newest_parts(spark, root, [2])) == {"span=2", "span=-1"}
+
+
+def test_an_interrupted_merge_is_done_again(spark, scratch):
+    root = f"{scratch}/reviews"
+    maintenance.create_review_table(reviews_df(spark, [("P1", "U1", 5.0, 100)]), root)
+    # A version whose message ids were never written.
+    columns = "product_id string, user_id string, rating double, ts bigint, event_id bigint, arrived timestamp, span int"
+    lost = spark.createDataFrame([("P1", "U1", 0.0, 100, 1, None, 0)], columns)
+    lost.write.partitionBy("span").parquet(snapshots.version_path(root, 2))
+    assert bag(maintenance.read_review_table(spark, root).collect()) == bag([("P1", "U1", 5.0, 100, None)])
+    merged = maintenance.merge_events_into_table(spark, root, _events(spark))
+    assert bag(merged.collect()) == bag([("P1", "U1", 2.0, 100, 1), ("P2", "U1", 1.0, 200, 3), ("P9", "U3", 5.0, 300, 4)])
+
+
 def test_user_stats_count_each_event_once(spark, scratch):
     reviews = reviews_df(spark, [("P1", "U1", 5.0, 100), ("P1", "U1", 5.0, 100), ("P5", "U2", 1.0, 7)])
     store = maintenance.UserStatsStore(spark, f"{scratch}/stats")

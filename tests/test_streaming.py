@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from starlens.sources import snapshots
 from starlens.streaming import events, lines
 from tests.helpers import bag
 
@@ -91,6 +92,8 @@ def test_hourly_counts_do_not_depend_on_batches(spark, scratch, files, stop):
     assert bag(events.read_hourly_review_counts(spark, out).collect()) == bag(final)
     assert bag(events.read_hourly_review_counts(spark, out, ended=True).collect()) == bag(final + still_open)
     assert [r.event_id for r in spark.read.parquet(f"{out}/late").collect()] == [4]
+    if not stop:
+        assert len(snapshots.committed_versions(spark, f"{out}/open")) <= 2
 
 
 def test_line_files_are_ingested_once(spark, scratch):
