@@ -65,6 +65,18 @@ def part_masks(radius: int, agreed: int = 2) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def parts_to_agree(fingerprints: int, radius: int) -> int:
+    """How many parts must agree for buckets of about 64 among evenly spread ``fingerprints``, 2 at least.
+
+    More parts mean smaller buckets but more of them for each fingerprint; the
+    links found are the same.
+    """
+    agreed = 2
+    while fingerprints >> (BITS * agreed // (radius + agreed)) > 64:
+        agreed += 1
+    return agreed
+
+
 def near_pairs(prints: np.ndarray, ends: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs i < j < ends[i] of ``prints`` (uint64) that differ in at most ``radius`` bits, in blocks."""
     n = len(prints)
@@ -141,13 +153,17 @@ def _bucket_links(radius: int):
     return links
 
 
-def fingerprint_links(distinct: DataFrame, radius: int, agreed: int = 2, block: int = 4096) -> DataFrame:
+def fingerprint_links(distinct: DataFrame, radius: int, agreed: int | None = None, block: int = 4096) -> DataFrame:
     """Links (a, b) that connect all of ``distinct``'s fingerprints within ``radius`` bits of each other.
 
+    Fingerprints meet in a bucket where ``agreed`` parts of them are equal; by
+    default that number grows with the table, so that buckets don't.
+
     A bucket gives a star for each of its groups, not all its pairs.  Buckets of
     over ``block`` fingerprints are cut into parts, and every two parts are
     compared in a task of their own.
     """
+    agreed = agreed or parts_to_agree(distinct.count(), radius)
     keys = [F.xxhash64(F.lit(m), F.col("fingerprint").bitwiseAND(F.lit(m))) for m in part_masks(radius, agreed)]
     buckets = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
     counts = buckets.groupBy(F.col("bucket").alias("_bucket")).agg(F.count(F.lit(1)).alias("_n"))

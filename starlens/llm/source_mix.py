@@ -24,26 +24,35 @@ def apportioned(parties: DataFrame, order: list[str], group: str | None = None)
 
     A divisor a little above votes / seats gives every party the blocks it gets
     in any case, at most one for each party too few.  Only the next
-    quotients of each party are then ranked.
+    quotients of each party are then ranked, by one sort over all groups, so
+    that a group of any size is spread over many tasks.
     """
-    whole = Window.partitionBy(group if group else F.lit(0))
-    votes, n = F.sum("votes").over(whole), F.count_if(F.col("votes") > 0).over(whole)
+    grouped = stored(parties.withColumn("_group", F.col(group) if group else F.lit(0)), "parties")
+
+    def with_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
+        """``rows`` plus the columns of ``totals``, which has one row for each group."""
+        return rows.join(totals.withColumnRenamed("_group", "_of"), F.col("_group").eqNullSafe(F.col("_of"))).drop("_of")
 
     def at(seats: Column) -> Column:
         """Blocks of a party if votes were divided by (all votes / seats) and rounded."""
-        return F.when((seats > 0) & (votes > 0), F.floor(F.col("votes") * seats / votes + 0.5)).otherwise(0)
+        return F.when((seats > 0) & (F.col("votes") > 0), F.floor(F.col("votes") * seats / F.col("_votes") + 0.5)).otherwise(0)
 
-    bounds = parties.withColumns({"_sure": at(F.col("seats") - n / 2), "_most": at(F.col("seats") + n / 2)})
-    left = F.col("seats") - F.sum("_sure").over(whole)
-    quotients = (
-        bounds.withColumn("_left", left)
-        .where("_most > _sure")
+    votes = grouped.groupBy("_group").agg(F.sum("votes").alias("_votes"), F.count_if(F.col("votes") > 0).alias("_n"))
+    seats, slack = F.col("seats"), F.col("_n") / 2
+    bounds = stored(
+        with_totals(grouped, votes).withColumns({"_sure": at(seats - slack), "_most": at(seats + slack)}), "bounds"
+    )
+    quotients = numbered(
+        bounds.where("_most > _sure")
         .withColumn("_k", F.explode(F.sequence("_sure", F.col("_most") - 1)))
-        .withColumn("_quotient", F.col("votes") / (2 * F.col("_k") + 1))
-        .withColumn("_rank", F.row_number().over(whole.orderBy(F.desc("_quotient"), *order)))
-        .where("_rank <= _left")
+        .select("_group", *order, (F.col("votes") / (2 * F.col("_k") + 1)).alias("_quotient")),
+        [F.asc("_group"), F.desc("_quotient"), *[F.asc(c) for c in order]],
+        "_at",
     )
-    won = quotients.groupBy(*[F.col(c).alias(f"_{c}") for c in order]).agg(F.count(F.lit(1)).alias("_won"))
+    left = bounds.groupBy("_group").agg((F.first("seats") - F.sum("_sure")).alias("_left"))
+    first = quotients.groupBy("_group").agg(F.min("_at").alias("_first"))
+    winners = with_totals(with_totals(quotients, left), first).where(F.col("_at") - F.col("_first") < F.col("_left"))
+    won = winners.groupBy(*[F.col(c).alias(f"_{c}") for c in order]).agg(F.count(F.lit(1)).alias("_won"))
     same = [bounds[c].eqNullSafe(won[f"_{c}"]) for c in order]
     return bounds.join(won, same, "left").select(
         *parties.columns, (F.col("_sure") + F.coalesce("_won", F.lit(0))).alias("blocks")
@@ -75,9 +84,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
         before = per_weight
         if row["w"]:
             per_weight = (share * total - (row["full"] or 0.0)) / row["w"]
-    return weighted.withColumn("target", F.least(limit, per_weight * F.col("_weight"))).select(
-        "source", "source_size", "target"
-    )
+    return weighted.withColumn("target", F.least(limit, per_weight * F.col("_weight"))).select(*sources.columns, "target")
 
 
 def mix_sources(
@@ -103,20 +110,21 @@ def mix_sources(
     sizes = stored(
         docs.select("doc_id", "source", F.size(words(F.coalesce("text", F.lit("")))).cast("long").alias("size")), "sizes"
     )
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights, share, most)
-    seats = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
+    # Empty documents take room in a shard too.
+    room = F.sum(F.greatest("size", F.lit(1))).alias("_room")
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"), room), weights, share, most)
+    seats = F.lit(targets.agg(F.round(F.sum("target") / block_words)).first()[0]).cast("long")
     quotas = stored(
         apportioned(targets.withColumns({"votes": F.col("target"), "seats": seats}), ["source"]).select(
-            F.col("source").alias("_source"), "source_size", "target", F.col("blocks").alias("seats")
+            F.col("source").alias("_source"), "source_size", "_room", "target", F.col("blocks").alias("seats")
         ),
         "source-quotas",
     )
-    shards = F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words)
+    shards = F.ceil(F.col("_room") / shard_words)
     placed = stored(
         sizes.join(quotas, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("shard", F.concat_ws("/", F.xxhash64("source"), F.pmod(F.xxhash64(F.lit(seed), "doc_id"), shards)))
-        .drop("_source"),
+        .drop("_source", "_room"),
         "placed",
     )
     by_shard = placed.groupBy("shard").agg(

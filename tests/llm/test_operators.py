@@ -176,6 +176,20 @@ def test_connected_components_of_long_chains_and_stars(spark):
     assert got == {x: min(group) for group in want.values() if len(group) > 1 for x in group}
 
 
+def test_apportionment_keeps_groups_apart(spark):
+    rng = random.Random(8)
+    groups = {None: 9, "a": 0, "b": 60, "c": 13}
+    votes = {g: {f"{g}{k}": float(rng.choice([0, 4, 4, rng.randint(1, 300)])) for k in range(9)} for g in groups}
+    rows = [(g, p, v, groups[g]) for g in groups for p, v in votes[g].items()]
+    parties = spark.createDataFrame(rows, "g string, party string, votes double, seats bigint")
+    got = {r["party"]: r["blocks"] for r in source_mix.apportioned(parties, ["party"], "g").collect()}
+    assert got == {p: n for g in groups for p, n in _sainte_lague(votes[g], groups[g]).items()}
+
+
+def test_fingerprints_agree_in_more_parts_the_more_there_are():
+    assert [simhash.parts_to_agree(n, 4) for n in (0, 10**6, 10**9, 10**11)] == [2, 2, 3, 4]
+
+
 def test_near_pairs_match_plain_hamming_distances():
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**63, 5, dtype=np.uint64)
@@ -191,14 +205,14 @@ def test_near_pairs_match_plain_hamming_distances():
         assert got == want
 
 
-@pytest.mark.parametrize("block", [4096, 3])
-def test_fingerprint_links_connect_all_near_fingerprints(spark, block):
+@pytest.mark.parametrize("agreed, block", [(None, 4096), (None, 3), (3, 4096), (4, 3)])
+def test_fingerprint_links_connect_all_near_fingerprints(spark, agreed, block):
     rng = random.Random(6)
     prints = {0} | {rng.getrandbits(64) for _ in range(60)}
     prints |= {p ^ sum({1 << rng.randrange(64) for _ in range(4)}) for p in list(prints) for _ in range(3)}
     values = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
     rows = spark.createDataFrame([(v,) for v in values], "fingerprint bigint")
-    links = [(values.index(r["a"]), values.index(r["b"])) for r in simhash.fingerprint_links(rows, 4, block=block).collect()]
+    links = [(values.index(r["a"]), values.index(r["b"])) for r in simhash.fingerprint_links(rows, 4, agreed, block).collect()]
     near = [
         (i, j) for i in range(len(values)) for j in range(i) if ((values[i] ^ values[j]) & (2**64 - 1)).bit_count() <= 4
     ]
