@@ -61,6 +61,13 @@ def test_repeat_reviews_keep_multiplicity(spark):
     ]
 
 
+def test_a_frequent_pair_is_repeated_by_many_tasks(spark):
+    df = reviews_df(spark, [("P1", "U1", float(i % 5), i) for i in range(1001)] + [("P2", "U1", 1.0, 1)]).coalesce(1)
+    tasks = normalize.join_user_means(df).groupBy("product_id", F.spark_partition_id().alias("task")).count().collect()
+    assert sum(r["count"] for r in tasks) == 1001 * 1001 + 1
+    assert max(r["count"] for r in tasks) < 1001 * 1001 / 2
+
+
 def test_true_ties_stay_tied(spark):
     df = csv_reviews(
         spark,
