@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.ranking import LAST_CALENDAR_SECOND
-from starlens.streaming.events import ALL_AVAILABLE
+from starlens.streaming.events import start_with_state
 
 COPY = "event_id bigint, product_id string, day date, rating double, replaces boolean"
 ALERT = "product_id string, n_reviews bigint, avg_rating double, record_rating double"
@@ -92,13 +92,7 @@ def stream_product_rating_alerts(
         changes.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/changes/batch_id={batch_id}")
         _publish(spark, path, record_path, batch_id, min_reviews, drop)
 
-    return (
-        per_event.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or ALL_AVAILABLE))
-        .start()
-    )
+    return start_with_state(per_event, handle, checkpoint, trigger)
 
 
 def read_product_rating_alerts(spark: SparkSession, path: str) -> DataFrame:

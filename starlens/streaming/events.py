@@ -38,6 +38,7 @@ from starlens.sources import snapshots
 LANDED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 PAYLOAD = ("event_id", "product_id", "user_id", "rating", "ts", "arrived")
 ALL_AVAILABLE = {"availableNow": True}
+LEAST_STATE_PARTITIONS = 16
 
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -72,6 +73,26 @@ def read_landed_events(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select(*PAYLOAD)
 
 
+def start_with_state(
+    updates: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None
+):
+    """Start giving the updated rows of a stream that keeps state to ``handle``; returns the streaming query.
+
+    Every micro-batch opens and commits every partition of the state, however little
+    it changes, so there are a few for each core: at most the session's number of
+    shuffle partitions.  The checkpoint keeps the number for later starts.
+    """
+    spark = updates.sparkSession
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)))
+    try:  # the stream runs in a copy of the session made here
+        writer = updates.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+        return writer.trigger(**(trigger or ALL_AVAILABLE)).start()
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def land_review_events(
     stream: DataFrame,
     table_path: str,
@@ -108,13 +129,7 @@ def land_review_events(
         if after_batch is not None:
             after_batch(batch.sparkSession, batch_id)
 
-    return (
-        per_event.writeStream.outputMode("update")
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or ALL_AVAILABLE))
-        .start()
-    )
+    return start_with_state(per_event, handle, checkpoint, trigger)
 
 
 def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: str, trigger: dict | None = None):
@@ -134,13 +149,7 @@ def stream_user_rating_stats(landed: DataFrame, changes_path: str, checkpoint: s
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_path}/batch_id={batch_id}")
 
-    return (
-        stats.writeStream.outputMode("update")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or ALL_AVAILABLE))
-        .start()
-    )
+    return start_with_state(stats, publish, checkpoint, trigger)
 
 
 def read_user_rating_stats(spark: SparkSession, changes_path: str) -> DataFrame:

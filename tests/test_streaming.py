@@ -1,6 +1,7 @@
 """Streaming jobs: exactly-once landing across restarts, live statistics, hourly counts."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -56,6 +57,21 @@ def test_landing_survives_a_restart(spark, scratch):
     assert by_id[1].arrived == _at(20) and by_id[2].arrived == _at(40)
 
 
+def test_state_has_a_few_partitions_for_each_core(spark, scratch):
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    most = max(events.LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    _deliver(spark, f"{scratch}/in", "a", FIRST)
+    try:
+        for n in (10 * most, 3):
+            spark.conf.set(setting, n)
+            _run([events.land_review_events(events.read_event_stream(spark, f"{scratch}/in/*"), f"{scratch}/t{n}", f"{scratch}/c{n}")])
+            assert spark.conf.get(setting) == str(n)
+            assert len([p for p in Path(f"{scratch}/c{n}/state/0").iterdir() if p.name.isdigit()]) == min(n, most)
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def test_user_stats_and_top_products(spark, scratch):
     landing = f"{scratch}/in"
     _deliver(spark, landing, "a", FIRST)
