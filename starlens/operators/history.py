@@ -2,34 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.guards import require_not_null
 from starlens.operators.normalize import KEY_COLUMNS
 
-DAY = 86400
+# Long enough that most keys have few spans, short enough that the reviews of a heavy one fall into many.
+SPAN = 90 * 86400
 
 
-def _totals_before(reviews: DataFrame, key: str) -> DataFrame:
-    """``key``, ts, n_before and sum_before: the rows of that key with a smaller ts, for every ts it has.
+def _with_totals_before(rows: DataFrame, key: str, n: str, total: str) -> DataFrame:
+    """``rows`` with ``n`` and ``total``: the number and sum of ratings of that key with a smaller ts.
 
-    Sums run within a day, and over the totals of earlier days, so the reviews of
-    a heavy reviewer or a best seller spread over as many tasks as it has days.
+    Sums run over the rows within a span of time, and over the totals of earlier
+    spans, so the reviews of a heavy reviewer or a best seller spread over as many
+    tasks as they have spans.
     """
-    at = reviews.where("ts is not null").groupBy(key, "ts").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
-    moments = at.withColumn("_day", F.floor(F.col("ts") / DAY))
-    days = moments.groupBy(key, "_day").agg(F.sum("_n").alias("_day_n"), F.sum("_s").alias("_day_s"))
-
-    def before(column: str, order: str, *within: str) -> Column:
-        earlier = Window.partitionBy(key, *within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
-    earlier_days = days.select(key, "_day", before("_day_n", "_day").alias("_days_n"), before("_day_s", "_day").alias("_days_s"))
-    same_day = moments.select(key, "_day", "ts", before("_n", "ts", "_day").alias("_n"), before("_s", "ts", "_day").alias("_s"))
-    return same_day.join(earlier_days, [key, "_day"]).select(
-        key, "ts", (F.col("_n") + F.col("_days_n")).alias("n_before"), (F.col("_s") + F.col("_days_s")).alias("sum_before")
-    )
+    spans = rows.groupBy(key, "_span").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
+    earlier = Window.partitionBy(key).orderBy("_span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(key, "_span", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_n", "_s")])
+    within = Window.partitionBy(key, "_span").orderBy("ts")
+    running = F.coalesce(F.sum("rating").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # Rows with equal ts all take the sum before the first of them.
+    same_ts = within.rangeBetween(Window.currentRow, Window.currentRow)
+    summed = rows.withColumn(total, running).withColumns({n: F.rank().over(within) - 1, total: F.first(total).over(same_ts)})
+    known = summed.join(spans, [key, "_span"])
+    return known.withColumns({n: F.col(n) + F.col("_n"), total: F.col(total) + F.col("_s")}).drop("_n", "_s")
 
 
 def review_features_as_of(reviews: DataFrame) -> DataFrame:
@@ -43,12 +42,12 @@ def review_features_as_of(reviews: DataFrame) -> DataFrame:
     product_n_before, product_avg_before and norm_rating, one row per input row.
     """
     rows = require_not_null(reviews, KEY_COLUMNS).select("product_id", "user_id", "rating", "ts")
-    out = rows
+    out = rows.where("ts is not null").withColumn("_span", F.floor(F.col("ts") / SPAN))
     for name in ("user", "product"):
-        totals = _totals_before(rows, f"{name}_id").withColumnsRenamed({"n_before": f"{name}_n_before", "sum_before": f"_{name}_sum"})
-        out = out.join(totals, [f"{name}_id", "ts"], "left")
+        out = _with_totals_before(out, f"{name}_id", f"{name}_n_before", f"_{name}_sum")
+    out = out.unionByName(rows.where("ts is null"), allowMissingColumns=True)
     means = {f"{n}_avg_before": F.try_divide(f"_{n}_sum", f"{n}_n_before") for n in ("user", "product")}
-    counts = {f"{n}_n_before": F.coalesce(f"{n}_n_before", F.lit(0)) for n in ("user", "product")}
+    counts = {f"{n}_n_before": F.coalesce(f"{n}_n_before", F.lit(0)).cast("long") for n in ("user", "product")}
     known = out.withColumns(means).withColumns(counts)
     return known.select(
         "product_id", "user_id", "rating", "ts", "user_n_before", "user_avg_before", "product_n_before", "product_avg_before",
