@@ -39,6 +39,7 @@ LANDED_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch_id", T.
 PAYLOAD = ("event_id", "product_id", "user_id", "rating", "ts", "arrived")
 ALL_AVAILABLE = {"availableNow": True}
 LEAST_STATE_PARTITIONS = 16
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -80,17 +81,25 @@ def start_with_state(
 
     Every micro-batch opens and commits every partition of the state, however little
     it changes, so there are a few for each core: at most the session's number of
-    shuffle partitions.  The checkpoint keeps the number for later starts.
+    shuffle partitions.  The state lies on the executors' disks, since it grows with
+    every id and wouldn't fit in memory for long; a store that the session names is
+    used instead.  The checkpoint keeps both choices for later starts.
     """
     spark = updates.sparkSession
-    setting = "spark.sql.shuffle.partitions"
-    configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)))
+    partitions, store = "spark.sql.shuffle.partitions", "spark.sql.streaming.stateStore"
+    most = max(LEAST_STATE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    settings = {partitions: str(min(int(spark.conf.get(partitions)), most))}
+    if spark.conf.get(f"{store}.providerClass", None) is None:
+        settings |= {f"{store}.providerClass": _ROCKSDB, f"{store}.rocksdb.changelogCheckpointing.enabled": "true"}
+    configured = {name: spark.conf.get(name, None) for name in settings}
     try:  # the stream runs in a copy of the session made here
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         writer = updates.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
         return writer.trigger(**(trigger or ALL_AVAILABLE)).start()
     finally:
-        spark.conf.set(setting, configured)
+        for name, value in configured.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def land_review_events(

@@ -1,6 +1,7 @@
 """Streaming jobs: exactly-once landing across restarts, live statistics, hourly counts."""
 
 import datetime as dt
+import json
 from pathlib import Path
 
 import pytest
@@ -72,6 +73,25 @@ def test_state_has_a_few_partitions_for_each_core(spark, scratch):
         spark.conf.set(setting, configured)
 
 
+def test_state_is_kept_on_disk_unless_the_session_names_a_store(spark, scratch):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    _deliver(spark, f"{scratch}/in", "a", FIRST)
+
+    def store_of_a_run(name):
+        _run([events.land_review_events(events.read_event_stream(spark, f"{scratch}/in/*"), f"{scratch}/{name}", f"{scratch}/ckpt-{name}")])
+        return json.loads(Path(f"{scratch}/ckpt-{name}/offsets/0").read_text().splitlines()[1])["conf"][setting]
+
+    assert store_of_a_run("default").endswith(".RocksDBStateStoreProvider")
+    assert spark.conf.get(setting, None) is None
+    try:
+        spark.conf.set(setting, in_memory)
+        assert store_of_a_run("named") == in_memory
+        assert spark.conf.get(setting) == in_memory
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_user_stats_and_top_products(spark, scratch):
     landing = f"{scratch}/in"
     _deliver(spark, landing, "a", FIRST)
